@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = sc.getConf().get("spark.checkpoint.dir", None)
         if root:
             sc.setCheckpointDir(root)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # folder of its own stands in for the cluster's checkpoint folder.
+        root = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
