@@ -98,3 +98,31 @@ def format_mean(c, profile: str = "alnum") -> Column:
 def _fmt(x: Column, pattern: str) -> Column:
     # format_number with a pattern string is exposed through SQL only.
     return F.call_function("format_number", x, F.lit(pattern))
+
+
+def utc_instant(text: str, dtype: str) -> Column:
+    """A UTC wall-clock literal typed to compare with a column of ``dtype``.
+
+    Timestamps without time zone hold UTC wall-clock values, so the literal is
+    taken as is; zoned timestamps get the literal read as UTC.
+    """
+    if dtype == "timestamp_ntz":
+        return F.lit(text).cast("timestamp_ntz")
+    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz").cast("timestamp"), F.current_timezone())
+
+
+def utc_month(c: Column, dtype: str) -> Column:
+    """``yyyy-MM`` of a timestamp in UTC, whatever the session time zone."""
+    if dtype == "timestamp_ntz":
+        return F.date_format(c, "yyyy-MM")
+    return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM")
+
+
+def ntz_to_instant(c: Column) -> Column:
+    """A UTC wall-clock ``TIMESTAMP_NTZ`` as the zoned instant it names."""
+    return F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+
+
+def instant_to_ntz(c: Column) -> Column:
+    """A zoned instant as its UTC wall-clock ``TIMESTAMP_NTZ``."""
+    return F.from_utc_timestamp(c, F.current_timezone()).cast("timestamp_ntz")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.functions.text import utc_month
 from sparkmine.operators import itemsets as its
 from sparkmine.operators import sketches
 from sparkmine.session import scratch_path, table
@@ -127,9 +128,8 @@ def named_frequent_pairs_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_frequent_pairs_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = purchase_baskets(spark, data_dir, carry=("bought_at",)).withColumn(
-        "month", F.date_format(F.to_utc_timestamp("bought_at", F.current_timezone()), "yyyy-MM")
-    ).drop("bought_at")
+    b = purchase_baskets(spark, data_dir, carry=("bought_at",))
+    b = b.withColumn("month", utc_month(F.col("bought_at"), dict(b.dtypes)["bought_at"])).drop("bought_at")
     thresholds = its.group_thresholds(b, ["month"], PAIR_FRACTION, rounding="ceil")
     return its.frequent_pairs(b, thresholds, ["month"]).select("month", "item_a", "item_b", "support")
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from sparkmine.operators import factorize as fz
+from sparkmine.functions.text import utc_instant
 from sparkmine.session import scratch_path, table
 from sparkmine.sources import ratings as src
 
@@ -97,7 +97,7 @@ def uv_predictions_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _holdout(spark: SparkSession, data_dir: str, ranks) -> DataFrame:
     cells, n, m = rating_cells(spark, data_dir)
-    cut = F.to_timestamp(F.lit(HOLDOUT_START))
+    cut = utc_instant(HOLDOUT_START, dict(cells.dtypes)["rated_at"])
     train = cells.where(F.col("rated_at") < cut).select("user_id", "item_id", "rating")
     test = cells.where(F.col("rated_at") >= cut).select("user_id", "item_id", "rating")
     rows = []
