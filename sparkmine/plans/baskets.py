@@ -216,3 +216,124 @@ def son_job(spark: SparkSession, lines: DataFrame, out_dir: str, fraction: float
 
 def son_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return son_job(spark, table(spark, data_dir, "basket_lines"), scratch_path(spark, "son_job"))
+
+
+# Reference SQL (DuckDB, tables as views) ------------------------------------------------------
+# Each statement states what the query above returns, as an independent test of it.
+
+BASKETS_CTE = """
+baskets AS (
+  SELECT basket_id, list_sort(list_distinct(list_filter(any_value(items), lambda x: x IS NOT NULL))) AS items
+  FROM purchases WHERE items IS NOT NULL GROUP BY basket_id
+),
+occurrences AS (SELECT basket_id, unnest(items) AS item FROM baskets),
+threshold AS (SELECT ceil(0.01 * count(*)) AS s FROM baskets),
+item_support AS (SELECT item, count(*) AS support FROM occurrences GROUP BY item),
+pair_support AS (
+  SELECT a.item AS item_a, b.item AS item_b, count(*) AS support
+  FROM occurrences a JOIN occurrences b ON a.basket_id = b.basket_id AND a.item < b.item
+  GROUP BY ALL
+),
+buckets AS (
+  SELECT b.range AS bucket, coalesce(sum(p.support), 0) AS count
+  FROM range(0, 100003) b LEFT JOIN pair_support p ON ((31 * p.item_a + 17 * p.item_b) % 100003 + 100003) % 100003 = b.range
+  GROUP BY ALL
+),
+frequent_item AS (SELECT item FROM item_support WHERE support >= (SELECT s FROM threshold)),
+candidates AS (
+  SELECT a.item AS item_a, b.item AS item_b
+  FROM frequent_item a JOIN frequent_item b ON a.item < b.item
+  JOIN buckets k ON k.bucket = ((31 * a.item + 17 * b.item) % 100003 + 100003) % 100003
+  WHERE k.count >= (SELECT s FROM threshold)
+),
+frequent_pairs AS (SELECT * FROM pair_support WHERE support >= (SELECT s FROM threshold))
+"""
+
+ITEM_COUNTS_SQL = f"WITH {BASKETS_CTE} SELECT item, support FROM item_support"
+
+FREQUENT_ITEMS_SQL = f"""WITH {BASKETS_CTE}
+SELECT item, support FROM item_support WHERE support >= (SELECT s FROM threshold)"""
+
+PAIR_COUNTS_SQL = f"WITH {BASKETS_CTE} SELECT item_a, item_b, support FROM pair_support"
+
+BUCKET_COUNTS_SQL = f"WITH {BASKETS_CTE} SELECT bucket, count FROM buckets"
+
+FREQUENT_BUCKET_RATE_SQL = f"""WITH {BASKETS_CTE}
+SELECT count(*) FILTER (WHERE count >= (SELECT s FROM threshold)) AS frequent_buckets,
+       100003 AS n_buckets,
+       count(*) FILTER (WHERE count >= (SELECT s FROM threshold)) / 100003.0 AS rate
+FROM buckets"""
+
+PCY_CANDIDATES_SQL = f"WITH {BASKETS_CTE} SELECT item_a, item_b FROM candidates"
+
+CANDIDATE_SUPPORT_SQL = f"""WITH {BASKETS_CTE}
+SELECT c.item_a, c.item_b, coalesce(p.support, 0) AS support
+FROM candidates c LEFT JOIN pair_support p USING (item_a, item_b)"""
+
+PCY_FREQUENT_PAIRS_SQL = f"""WITH {BASKETS_CTE}
+SELECT [item] AS itemset, support FROM item_support WHERE support >= (SELECT s FROM threshold)
+UNION ALL
+SELECT [item_a, item_b], support FROM frequent_pairs JOIN candidates USING (item_a, item_b)"""
+
+NAMED_FREQUENT_PAIRS_SQL = f"""WITH {BASKETS_CTE}
+SELECT f.item_a, f.item_b, pa.name AS name_a, pb.name AS name_b, f.support
+FROM frequent_pairs f
+LEFT JOIN products pa ON pa.item_id = f.item_a
+LEFT JOIN products pb ON pb.item_id = f.item_b"""
+
+APRIORI_EXTEND_SQL = f"""WITH {BASKETS_CTE},
+spokes AS (
+  SELECT item_a AS pivot, item_b AS other FROM frequent_pairs
+  UNION ALL SELECT item_b, item_a FROM frequent_pairs
+)
+SELECT DISTINCT list_sort([x.pivot, x.other, y.other]) AS itemset
+FROM spokes x JOIN spokes y ON x.pivot = y.pivot AND x.other < y.other"""
+
+ITEMSET_SUPPORT_SQL = f"""WITH {BASKETS_CTE},
+spokes AS (
+  SELECT item_a AS pivot, item_b AS other FROM frequent_pairs
+  UNION ALL SELECT item_b, item_a FROM frequent_pairs
+),
+cands AS (
+  SELECT DISTINCT list_sort([x.pivot, x.other, y.other]) AS itemset
+  FROM spokes x JOIN spokes y ON x.pivot = y.pivot AND x.other < y.other
+)
+SELECT c.itemset, count(b.basket_id) AS support
+FROM cands c LEFT JOIN baskets b ON list_has_all(b.items, c.itemset)
+GROUP BY c.itemset"""
+
+MONTHLY_FREQUENT_PAIRS_SQL = """
+WITH baskets AS (
+  SELECT basket_id, strftime(any_value(bought_at), '%Y-%m') AS month,
+         list_sort(list_distinct(list_filter(any_value(items), lambda x: x IS NOT NULL))) AS items
+  FROM purchases WHERE items IS NOT NULL GROUP BY basket_id
+),
+occ AS (SELECT basket_id, month, unnest(items) AS item FROM baskets),
+thresholds AS (SELECT month, ceil(0.01 * count(*)) AS s FROM baskets GROUP BY month),
+pairs AS (
+  SELECT a.month, a.item AS item_a, b.item AS item_b, count(*) AS support
+  FROM occ a JOIN occ b ON a.basket_id = b.basket_id AND a.item < b.item
+  GROUP BY ALL
+)
+SELECT p.month, p.item_a, p.item_b, p.support FROM pairs p JOIN thresholds t USING (month)
+WHERE p.support >= t.s"""
+
+BASKET_LINE_TOKENS_CTE = """
+tokens AS (
+  SELECT line_id, file_name, line, list_transform(string_split(line, ','), lambda t: trim(t, ' ')) AS toks
+  FROM basket_lines
+),
+judged AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(line, '[ \\t]*') THEN 'blank'
+    WHEN NOT list_bool_and(list_transform(toks, lambda t: regexp_full_match(t, '-?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL)) THEN 'bad_token'
+  END AS reason FROM tokens
+)
+"""
+
+PARSE_BASKET_LINES_SQL = f"""WITH {BASKET_LINE_TOKENS_CTE}
+SELECT line_id AS basket_id, list_sort(list_distinct(list_transform(toks, lambda t: CAST(t AS BIGINT)))) AS items
+FROM judged WHERE reason IS NULL"""
+
+BASKET_QUARANTINE_SQL = f"""WITH {BASKET_LINE_TOKENS_CTE}
+SELECT line_id, file_name, reason, line FROM judged WHERE reason IS NOT NULL"""

@@ -87,3 +87,50 @@ def spectral_job_restart_query(spark: SparkSession, data_dir: str) -> DataFrame:
     state = scratch_path(spark, "spectral_job_state")
     spectral_job(spark, lines, state_dir=state, stop_after=1)
     return spectral_job(spark, lines, state_dir=state)
+
+
+# Reference SQL (DuckDB, tables as views) ------------------------------------------------------
+# Each statement states what the query above returns, as an independent test of it.
+
+GRAPH_CTE = """
+edges AS (
+  SELECT DISTINCT least(src, dst) AS src, greatest(src, dst) AS dst FROM links WHERE dst IS NOT NULL
+),
+vertices AS (SELECT src AS node_id FROM links UNION SELECT dst FROM links WHERE dst IS NOT NULL),
+arcs AS (
+  SELECT src, dst FROM edges WHERE src <> dst UNION ALL SELECT dst, src FROM edges WHERE src <> dst
+)
+"""
+
+UNDIRECTED_EDGES_SQL = f"WITH {GRAPH_CTE} SELECT src, dst FROM edges"
+
+NODE_DEGREES_SQL = f"""WITH {GRAPH_CTE}
+SELECT v.node_id, count(a.dst) AS degree FROM vertices v LEFT JOIN arcs a ON a.src = v.node_id GROUP BY v.node_id"""
+
+LAPLACIAN_SQL = f"""WITH {GRAPH_CTE}
+SELECT src AS i, src AS j, count(*)::DOUBLE AS value FROM arcs GROUP BY src
+UNION ALL
+SELECT src, dst, -1.0 FROM arcs"""
+
+GRAPH_WITHOUT_NODES_SQL = f"""WITH {GRAPH_CTE}
+SELECT src, dst FROM edges WHERE src NOT BETWEEN 1 AND 8 AND dst NOT BETWEEN 1 AND 8"""
+
+CONNECTED_COMPONENTS_SQL = f"""WITH RECURSIVE {GRAPH_CTE},
+reach(node_id, other) AS (
+  SELECT node_id, node_id FROM vertices
+  UNION
+  SELECT r.node_id, a.dst FROM reach r JOIN arcs a ON a.src = r.other
+)
+SELECT node_id, min(other) AS component FROM reach GROUP BY node_id"""
+
+PARSE_ADJACENCY_LINES_SQL = """
+WITH body AS (
+  SELECT line_id, list_filter(regexp_split_to_array(split_part(line, '#', 1), '[ \\t\\r\\n\\f\\x0B]+'), lambda t: t <> '') AS toks
+  FROM adjacency_lines
+),
+kept AS (
+  SELECT line_id, list_transform(toks, lambda t: CAST(t AS BIGINT)) AS ids FROM body
+  WHERE len(toks) > 0 AND list_bool_and(list_transform(toks, lambda t: regexp_full_match(t, '-?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL))
+),
+nbrs AS (SELECT ids[1] AS a, unnest(ids[2:]) AS b FROM kept)
+SELECT DISTINCT least(a, b) AS src, greatest(a, b) AS dst FROM nbrs"""

@@ -199,3 +199,62 @@ def ratings_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scratch_path(spark, "ratings_table")
     ratings_upsert(stored, updates).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB, tables as views) ------------------------------------------------------
+# Each statement states what the query above returns, as an independent test of it.
+
+CELLS_CTE = """
+decided AS (
+  SELECT user_id, item_id,
+         arg_max_null({'rating': rating, 'rated_at': rated_at}, (rated_at, rating_id)) AS w
+  FROM ratings GROUP BY user_id, item_id
+),
+cells AS (
+  SELECT user_id, item_id, w.rating AS rating, w.rated_at AS rated_at FROM decided
+  WHERE w.rating IS NOT NULL AND NOT isnan(w.rating)
+),
+dims AS (SELECT (SELECT max(user_id) FROM ratings) AS n, (SELECT max(item_id) FROM movies) AS m),
+kept AS (SELECT * FROM cells WHERE item_id BETWEEN 1 AND (SELECT m FROM dims) AND user_id >= 1)
+"""
+
+LATEST_RATINGS_SQL = f"WITH {CELLS_CTE} SELECT user_id, item_id, rating, rated_at FROM cells"
+
+RATING_MATRIX_SUMMARY_SQL = f"""WITH {CELLS_CTE}
+SELECT (SELECT n FROM dims) AS n_users, (SELECT m FROM dims) AS n_items, count(*) AS observed,
+       count(*) / ((SELECT n FROM dims) * (SELECT m FROM dims))::DOUBLE AS density, avg(rating) AS mean_rating
+FROM kept"""
+
+MOVIE_RATING_STATS_SQL = f"""WITH {CELLS_CTE}
+SELECT mv.item_id, mv.title, count(c.rating) AS n_ratings, avg(c.rating) AS mean_rating
+FROM movies mv LEFT JOIN cells c ON c.item_id = mv.item_id
+GROUP BY mv.item_id, mv.title"""
+
+ONES_BASELINE_RMSE_SQL = f"""WITH {CELLS_CTE}
+SELECT count(*) AS observed, sqrt(avg((rating - 2) * (rating - 2))) AS rmse FROM kept"""
+
+UV_USER_SWEEP_SQL = f"""WITH {CELLS_CTE},
+first AS (
+  SELECT r.range AS user_id, coalesce(sum(k.rating - 1), 0) / (SELECT m FROM dims) AS u1
+  FROM range(1, (SELECT n FROM dims) + 1) r LEFT JOIN kept k ON k.user_id = r.range
+  GROUP BY r.range
+)
+SELECT f.user_id, f.u1, coalesce(sum(k.rating - f.u1), 0) / (SELECT m FROM dims) AS u2
+FROM first f LEFT JOIN kept k ON k.user_id = f.user_id
+GROUP BY f.user_id, f.u1"""
+
+PARSE_RATING_LINES_SQL = """
+WITH f AS (SELECT line_id, string_split(line, ',') AS p FROM rating_lines),
+ok AS (
+  SELECT line_id, CAST(trim(p[1]) AS BIGINT) AS user_id, CAST(trim(p[2]) AS BIGINT) AS item_id,
+         CASE WHEN lower(trim(p[3])) = 'nan' THEN 'NaN'::DOUBLE ELSE CAST(trim(p[3]) AS DOUBLE) END AS rating
+  FROM f
+  WHERE len(p) >= 3 AND p[1] <> 'userId'
+    AND regexp_full_match(trim(p[1]), '[+-]?[0-9]+') AND regexp_full_match(trim(p[2]), '[+-]?[0-9]+')
+    AND regexp_full_match(trim(p[3]), '[+-]?(([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])')
+),
+win AS (
+  SELECT user_id, item_id, arg_max(rating, line_id) AS rating, max(line_id) AS line_id
+  FROM ok WHERE user_id >= 1 AND item_id >= 1 GROUP BY user_id, item_id
+)
+SELECT user_id, item_id, rating, line_id FROM win WHERE NOT isnan(rating)"""
