@@ -28,9 +28,9 @@ def data_root():
     return root
 
 
-@pytest.fixture(scope="session")
-def small_dir(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def small_dir(data_root, request):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="session")
