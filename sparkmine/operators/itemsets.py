@@ -21,10 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.itemsets import array_pairs, pair_bucket
-from sparkmine.session import cut_lineage
+from sparkmine.session import cut_lineage, scratch_path
+from sparkmine.session import materialize as materialize_df
 
 Threshold = Union[int, float, Column, DataFrame]
 
+# Frequent-item lists up to this size are inlined into the plan as a literal array.
+LITERAL_ITEMS = 20_000
+
 
 # Totals and thresholds ---------------------------------------------------------------------
 
@@ -257,36 +261,55 @@ def frequent_itemsets(baskets: DataFrame, threshold: Threshold, group_cols: Sequ
                       max_size: int | None = None, materialize: bool = True) -> DataFrame:
     """Every itemset of any size with support >= threshold: ``(*g, itemset, support)``.
 
-    Level-wise Apriori (Agrawal and Srikant). The occurrences of frequent
-    k-itemsets in each basket carry the basket's remaining items, so level k+1
-    is one explode, a semi-join of the new item against the frequent items, a
-    partial aggregate and a semi-join against the new frequent sets. Each level
-    is checkpointed, so a lost executor replays one level only; the loop ends
-    at the first empty level.
+    Level-wise Apriori (Agrawal and Srikant). Baskets are first cut down to
+    their frequent items. The occurrences of frequent k-itemsets in each
+    basket carry the basket's remaining items, so level k+1 is one explode, a
+    partial aggregate and a semi-join against the new frequent sets. Each
+    level and its occurrences are written under the checkpoint root (the
+    level's size is counted during the write), so a lost executor replays one
+    level only; the loop ends at the first empty level.
 
     ``threshold`` is a number, a scalar Column, or a DataFrame of
     ``(*group_cols, min_support)`` for per-group thresholds.
     """
     g = list(group_cols)
+    spark = baskets.sparkSession
+    work = scratch_path(spark, "itemsets") if materialize else None
     level1 = _keep_frequent(item_counts(baskets, g), g, threshold)
     if materialize:
         level1 = cut_lineage(level1)
     results = [level1.select(*g, F.array("item").alias("itemset"), "support")]
     items_key = level1.select(*g, F.col("item").alias("x"))
-    occ = _occurrences_level1(baskets, g).join(F.broadcast(items_key), [*g, "x"], "left_semi")
+    pruned_items = None
+    if not g:
+        # The frequent items number at most total occurrences / threshold, so
+        # the list is small; cutting every basket down to them once keeps all
+        # later levels free of infrequent items without a join per level.
+        if level1.limit(LITERAL_ITEMS + 1).count() <= LITERAL_ITEMS:
+            pruned_items = sorted(r["item"] for r in level1.select("item").collect())
+    if pruned_items is not None:
+        keep = F.array(*[F.lit(x).cast("bigint") for x in pruned_items]) if pruned_items else F.array().cast("array<bigint>")
+        occ = _occurrences_level1(baskets.select("basket_id", F.array_intersect("items", keep).alias("items")), g)
+    else:
+        occ = _occurrences_level1(baskets, g).join(F.broadcast(items_key), [*g, "x"], "left_semi")
     k = 1
     while max_size is None or k < max_size:
-        grown = _extend(occ, g).join(F.broadcast(items_key), [*g, "x"], "left_semi")
+        grown = _extend(occ, g)
+        if pruned_items is None:
+            grown = grown.join(F.broadcast(items_key), [*g, "x"], "left_semi")
         level = _keep_frequent(_count_sets(grown, g), g, threshold)
         if materialize:
-            level = cut_lineage(level)
-        if level.isEmpty():
+            level, seen = materialize_df(level, f"{work}/level={k + 1}", F.count(F.lit(1)).alias("n"))
+            empty = seen["n"] == 0
+        else:
+            empty = level.isEmpty()
+        if empty:
             break
         results.append(level.select(*g, "itemset", "support"))
         k += 1
         occ = grown.join(level.select(*g, "itemset"), [*g, "itemset"], "left_semi")
         if materialize:
-            occ = cut_lineage(occ.select(*g, "basket_id", "itemset", "tail"))
+            occ, _ = materialize_df(occ.select(*g, "basket_id", "itemset", "tail"), f"{work}/occurrences={k}")
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)

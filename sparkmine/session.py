@@ -64,3 +64,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+
+
+def materialize(df: DataFrame, path: str, *metrics) -> tuple[DataFrame, dict]:
+    """Writes ``df`` as Parquet at ``path`` and reads it back, with aggregate ``metrics``.
+
+    The metrics (aliased aggregate columns) are observed during the same write,
+    so one Spark job both cuts the lineage and measures the data.
+    """
+    from pyspark.sql import Observation
+
+    values: dict = {}
+    if metrics:
+        obs = Observation()
+        df.observe(obs, *metrics).write.mode("overwrite").parquet(path)
+        values = obs.get
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), values
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a scratch folder this job created itself (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
