@@ -28,6 +28,8 @@ Threshold = Union[int, float, Column, DataFrame]
 
 # Frequent-item lists up to this size are inlined into the plan as a literal array.
 LITERAL_ITEMS = 20_000
+# Candidate pair sets up to this many rows are broadcast into the pair stream.
+BROADCAST_PAIRS = 5_000_000
 
 
 # Totals and thresholds ---------------------------------------------------------------------
@@ -192,6 +194,9 @@ def pcy(baskets: DataFrame, a: int, b: int, n: int, threshold: Threshold,
     repeats: an item counts once per occurrence, every position pair p < q
     adds to its bucket, and a pair (x, y) is counted only when x < y.
     """
+    # The deduplicated baskets feed four aggregates; write them once instead
+    # of re-reading and re-deduplicating the source for each.
+    baskets = cut_lineage(baskets)
     if positional:
         occurrences = baskets.select(F.explode("items").alias("item"))
         counts = occurrences.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
@@ -205,13 +210,18 @@ def pcy(baskets: DataFrame, a: int, b: int, n: int, threshold: Threshold,
     candidates = item_pairs(freq_items.select("item")).withColumn(
         "bucket", pair_bucket("item_a", "item_b", a, b, n)
     ).join(F.broadcast(frequent_buckets), "bucket", "left_semi").select("item_a", "item_b")
+    # At most F*(F-1)/2 candidates for F frequent items, and F is bounded by
+    # total item occurrences / threshold; the count is still checked before
+    # the candidates are shipped into the pair stream.
+    candidates = cut_lineage(candidates)
+    small = candidates.count() <= BROADCAST_PAIRS
 
     pairs = basket_pairs(baskets)
     if positional:
         pairs = pairs.where(F.col("item_a") < F.col("item_b"))
-    observed = pairs.join(candidates, ["item_a", "item_b"], "left_semi").groupBy("item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("support")
-    )
+    observed = pairs.join(F.broadcast(candidates) if small else candidates, ["item_a", "item_b"], "left_semi").groupBy(
+        "item_a", "item_b"
+    ).agg(F.count(F.lit(1)).alias("support"))
     cand_support = candidates.join(observed, ["item_a", "item_b"], "left").select(
         "item_a", "item_b", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
     )

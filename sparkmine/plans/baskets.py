@@ -177,6 +177,8 @@ def pcy_job(spark: SparkSession, lines: DataFrame, out_dir: str, a: int = HASH_A
     dropped = basket_quarantine(lines).count()
     sets_path = f"{out_dir}/frequent_sets.parquet"
     result.frequent_sets.write.mode("overwrite").parquet(sets_path)
+    print(f"dropped lines: {dropped}")
+    print(f"frequent bucket rate: {metric_text(rate, 3)}")
     return {
         "frequent_sets": spark.read.parquet(sets_path),
         "dropped_lines": dropped,
