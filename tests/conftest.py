@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,10 +44,10 @@ def duck(small_dir):
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return (0, None)
     if isinstance(v, float):
-        return (2, None) if math.isnan(v) else (1, v)
+        return (0, None) if math.isnan(v) else (1, v)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
