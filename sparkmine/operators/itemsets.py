@@ -417,3 +417,39 @@ def son_itemsets(baskets: DataFrame, fraction: float, chunks: int) -> DataFrame:
     counted = itemset_support(baskets, candidates)
     threshold = relative_threshold(baskets, fraction, rounding="exact")
     return counted.where(F.col("support") >= threshold)
+
+
+def extend_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Distinct size-k unions of two size-(k-1) itemsets that share k-2 items: ``itemset``.
+
+    Every itemset is listed under each of its drop-one subsets; itemsets
+    listed under the same subset are joined on it and their union taken. No
+    subset pruning, as in the classic join step. Pairs give triples exactly as
+    :func:`apriori_extend`.
+    """
+    sets = itemsets.select(F.array_sort(F.array_distinct("itemset")).alias("itemset"))
+    spokes = sets.select(
+        "itemset", F.explode(F.transform("itemset", lambda x: F.array_remove(F.col("itemset"), x))).alias("core")
+    )
+    left = spokes.select("core", F.col("itemset").alias("a"))
+    right = spokes.select("core", F.col("itemset").alias("b"))
+    joined = left.join(right, "core").where(F.col("a") < F.col("b"))
+    return joined.select(F.array_sort(F.array_union("a", "b")).alias("itemset")).distinct()
+
+
+def mine_itemsets(baskets: DataFrame, fraction: float, method: str = "apriori", chunks: int = 8) -> DataFrame:
+    """Every itemset in at least ``fraction`` of the baskets (double precision, inclusive).
+
+    ``method`` is ``'apriori'`` (level-wise DataFrame passes), ``'son'`` (local
+    candidates per chunk, then one global count) or ``'fpgrowth'`` (Spark ML's
+    parallel FP-growth); all give the same rows.
+    """
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be in (0, 1]")
+    if method == "apriori":
+        return frequent_itemsets(baskets, relative_threshold(baskets, fraction, rounding="exact"))
+    if method == "son":
+        return son_itemsets(baskets, fraction, chunks)
+    if method == "fpgrowth":
+        return fpgrowth_itemsets(baskets, fraction)
+    raise ValueError(f"unknown method {method!r}")

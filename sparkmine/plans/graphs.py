@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import graphs as g
 from sparkmine.session import cut_lineage, scratch_path, table
+from sparkmine.sinks.text import write_cluster_rows
 from sparkmine.sources.graphs import parse_adjacency_lines
 
 HUB_IDS = (1, 2, 3, 4, 5, 6, 7, 8)
@@ -67,18 +68,23 @@ def parse_adjacency_lines_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def spectral_job(spark: SparkSession, lines: DataFrame, k: int = ADJACENCY_CUTS, state_dir: str | None = None,
-                 stop_after: int | None = None) -> DataFrame | None:
+                 stop_after: int | None = None, report_path: str | None = None) -> DataFrame | None:
     """Repeated bisection of a raw adjacency list; self-loops are ignored.
 
-    Returns ``node_id, cluster, is_remainder`` for every vertex of the file.
+    Returns ``node_id, cluster, is_remainder`` for every vertex of the file
+    and, with ``report_path``, writes the removed clusters in removal order.
     """
     v, e = parse_adjacency_lines(lines)
     e = cut_lineage(e.where(F.col("src") != F.col("dst")))
-    return g.spectral_clusters(cut_lineage(v), e, k, state_dir=state_dir, stop_after=stop_after)
+    clusters = g.spectral_clusters(cut_lineage(v), e, k, state_dir=state_dir, stop_after=stop_after)
+    if clusters is not None and report_path is not None:
+        write_cluster_rows(clusters, report_path)
+    return clusters
 
 
 def spectral_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spectral_job(spark, table(spark, data_dir, "adjacency_lines"))
+    lines = table(spark, data_dir, "adjacency_lines")
+    return spectral_job(spark, lines, report_path=scratch_path(spark, "spectral_clusters_report"))
 
 
 def spectral_job_restart_query(spark: SparkSession, data_dir: str) -> DataFrame:

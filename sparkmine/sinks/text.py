@@ -50,6 +50,16 @@ def write_itemsets(itemsets: DataFrame, path: str, single_file: bool = False) ->
     _write_text(itemset_lines(itemsets), path, single_file)
 
 
+def write_cluster_rows(clusters: DataFrame, path: str) -> None:
+    """Removed clusters as ``cluster<TAB>node_id`` lines, in removal order, ids ascending.
+
+    The row form keeps every line small however large a cluster is.
+    """
+    removed = clusters.where(~F.col("is_remainder")).orderBy("cluster", "node_id")
+    removed.select(F.concat_ws("\t", F.col("cluster").cast("string"), F.col("node_id").cast("string")).alias("value")).write.mode(
+        "overwrite").text(path)
+
+
 def metric_text(value, digits: int) -> str:
     """A scalar metric printed with a fixed number of decimals, half-even."""
     from decimal import ROUND_HALF_EVEN, Decimal

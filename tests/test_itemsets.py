@@ -140,3 +140,28 @@ def test_heavy_hitters_within_bound(spark):
             assert x in got
     for x, est in got.items():
         assert abs(est - exact.get(x, 0)) <= 0.002 * len(rows)
+
+
+def test_extend_itemsets_any_size(spark):
+    sets = [[1, 2, 3], [1, 2, 4], [2, 3, 4], [1, 3, 5]]
+    df = spark.createDataFrame([(s,) for s in sets], "itemset ARRAY<BIGINT>")
+    got = {tuple(r["itemset"]) for r in its.extend_itemsets(df).collect()}
+    want = set()
+    for a, b in itertools.combinations(sets, 2):
+        u = set(a) | set(b)
+        if len(u) == 4:
+            want.add(tuple(sorted(u)))
+    assert got == want
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 5)], "item_a BIGINT, item_b BIGINT")
+    as_sets = pairs.select(F.array("item_a", "item_b").alias("itemset"))
+    assert {tuple(r[0]) for r in its.extend_itemsets(as_sets).collect()} == {
+        tuple(r[0]) for r in its.apriori_extend(pairs).collect()
+    }
+
+
+def test_mine_itemsets_methods_agree(spark):
+    rows = _baskets(seed=21, n=200)
+    df = _df(spark, rows)
+    got = [{tuple(r["itemset"]): r["support"] for r in its.mine_itemsets(df, 0.1, m).collect()}
+           for m in ("apriori", "son", "fpgrowth")]
+    assert got[0] == got[1] == got[2] == _brute(rows, 0.1 * len(rows))
