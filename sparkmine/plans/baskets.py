@@ -325,7 +325,7 @@ tokens AS (
   SELECT line_id, file_name, line, list_transform(string_split(line, ','), lambda t: trim(t, ' ')) AS toks
   FROM basket_lines
 ),
-judged AS (
+classified AS (
   SELECT *, CASE
     WHEN regexp_full_match(line, '[ \\t]*') THEN 'blank'
     WHEN NOT list_bool_and(list_transform(toks, lambda t: regexp_full_match(t, '-?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL)) THEN 'bad_token'
@@ -335,7 +335,7 @@ judged AS (
 
 PARSE_BASKET_LINES_SQL = f"""WITH {BASKET_LINE_TOKENS_CTE}
 SELECT line_id AS basket_id, list_sort(list_distinct(list_transform(toks, lambda t: CAST(t AS BIGINT)))) AS items
-FROM judged WHERE reason IS NULL"""
+FROM classified WHERE reason IS NULL"""
 
 BASKET_QUARANTINE_SQL = f"""WITH {BASKET_LINE_TOKENS_CTE}
-SELECT line_id, file_name, reason, line FROM judged WHERE reason IS NOT NULL"""
+SELECT line_id, file_name, reason, line FROM classified WHERE reason IS NOT NULL"""
