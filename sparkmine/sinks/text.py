@@ -66,3 +66,9 @@ def metric_text(value, digits: int) -> str:
 
     q = Decimal(1).scaleb(-digits)
     return str(Decimal(value).quantize(q, rounding=ROUND_HALF_EVEN))
+
+
+def metric_report(df: DataFrame, col: str, digits: int) -> DataFrame:
+    """Adds ``<col>_text``: the metric printed with ``digits`` decimals (bucket rate 3, RMSE 4)."""
+    pattern = "0." + "0" * digits if digits > 0 else "0"
+    return df.withColumn(f"{col}_text", F.call_function("format_number", F.col(col), F.lit(pattern)))

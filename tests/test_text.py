@@ -50,3 +50,11 @@ def test_report_and_quarantine(spark):
     assert rep == {"open systems": (2, (10 + 3000000000) / 2), "opensystems": (1, 20.0)}
     reasons = {r["line_id"]: r["reason"] for r in record_quarantine(df).collect()}
     assert reasons == {0: "header", 4: "bad_value", 5: "empty_key", 6: "short", 7: "bad_value"}
+
+
+def test_metric_report(spark):
+    from sparkmine.sinks.text import metric_report
+
+    df = spark.createDataFrame([(1, 2.27767121), (2, 0.5)], "iteration INT, rmse DOUBLE")
+    got = [r["rmse_text"] for r in metric_report(df, "rmse", 4).orderBy("iteration").collect()]
+    assert got == ["2.2777", "0.5000"]
