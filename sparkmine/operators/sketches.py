@@ -13,6 +13,7 @@ whatever the data volume or skew.
 from __future__ import annotations
 
 import math
+import sys
 from typing import Iterator, Sequence
 
 import pandas as pd
@@ -20,8 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmine.session import ship_by_value
+
 ERROR_KEY_MARK = "__error__"
 
+ship_by_value(sys.modules[__name__])
+
 
 def _fold(summary: pd.Series, batch: pd.Series, k: int) -> tuple[pd.Series, int]:
     merged = summary.add(batch, fill_value=0) if len(summary) else batch

@@ -91,3 +91,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def ship_by_value(module) -> None:
+    """Pickles the functions of ``module`` by value when they run in Python workers.
+
+    Task code defined in this package then travels with the closure, so
+    executors need no copy of the package installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
