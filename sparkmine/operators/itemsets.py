@@ -14,6 +14,7 @@ data volume. That is what makes the explicit broadcasts below safe.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import Sequence, Union
 
@@ -393,16 +394,37 @@ def fpgrowth_itemsets(baskets: DataFrame, min_support: float, num_partitions: in
     return model.freqItemsets.select(F.array_sort("items").alias("itemset"), F.col("freq").alias("support"))
 
 
-def son_local_candidates(baskets: DataFrame, fraction: float, chunk_col: str = "chunk") -> DataFrame:
+def son_local_candidates(baskets: DataFrame, fraction: float, chunk_col: str = "chunk",
+                         method: str = "fpgrowth") -> DataFrame:
     """SON pass 1: itemsets frequent inside at least one chunk at its scaled threshold.
 
-    A chunk's threshold is ``max(1, floor(fraction * chunk size))``. All chunks
-    are mined together as groups of one level-wise job, so no chunk has to fit
-    in one task.
+    A chunk's threshold is ``t = max(1, floor(fraction * chunk size))`` baskets.
+    With ``method='fpgrowth'`` each chunk is mined by Spark ML's parallel
+    FP-growth, whose work follows the size of its output: a low local
+    threshold can make a chunk's answer very large (a few wide baskets that
+    share k items already give 2^k itemsets), and FP-growth produces those
+    rows without enumerating every basket's subsets first. ``'apriori'`` mines
+    all chunks together as groups of one level-wise job. The chunk count is a
+    parameter of the job, so the loop over chunks is short.
     """
-    thresholds = group_thresholds(baskets, [chunk_col], fraction, rounding="floor", floor_min=1)
-    local = frequent_itemsets(baskets, thresholds, [chunk_col])
-    return local.select("itemset").distinct()
+    if method == "apriori":
+        thresholds = group_thresholds(baskets, [chunk_col], fraction, rounding="floor", floor_min=1)
+        return frequent_itemsets(baskets, thresholds, [chunk_col]).select("itemset").distinct()
+    if method != "fpgrowth":
+        raise ValueError(f"unknown method {method!r}")
+    from pyspark.ml.fpm import FPGrowth
+
+    sizes = {r[0]: r[1] for r in baskets.groupBy(chunk_col).agg(F.count(F.lit(1))).collect()}
+    parts = None
+    for chunk, size in sorted(sizes.items()):
+        t = max(1, math.floor(fraction * size))
+        # FP-growth keeps itemsets with count >= ceil(minSupport * size); half a
+        # basket below t makes that exactly t whatever the rounding.
+        fp = FPGrowth(itemsCol="items", minSupport=(t - 0.5) / size, minConfidence=1.0)
+        part = baskets.where(F.col(chunk_col) == F.lit(chunk)).select("items")
+        found = fp.fit(part).freqItemsets.select(F.array_sort("items").alias("itemset"))
+        parts = found if parts is None else parts.unionByName(found)
+    return parts.distinct()
 
 
 def son_itemsets(baskets: DataFrame, fraction: float, chunks: int) -> DataFrame:

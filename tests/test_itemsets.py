@@ -165,3 +165,16 @@ def test_mine_itemsets_methods_agree(spark):
     got = [{tuple(r["itemset"]): r["support"] for r in its.mine_itemsets(df, 0.1, m).collect()}
            for m in ("apriori", "son", "fpgrowth")]
     assert got[0] == got[1] == got[2] == _brute(rows, 0.1 * len(rows))
+
+
+def test_son_local_candidates_methods_agree_with_brute_force(spark):
+    rows = _baskets(seed=4, n=240)
+    df = _df(spark, rows).withColumn("chunk", F.pmod("basket_id", F.lit(3)))
+    want = set()
+    for c in range(3):
+        part = [r for r in rows if r[0] % 3 == c]
+        t = max(1, math.floor(0.05 * len(part)))
+        want |= set(_brute(part, t))
+    for method in ("fpgrowth", "apriori"):
+        got = {tuple(r["itemset"]) for r in its.son_local_candidates(df, 0.05, method=method).collect()}
+        assert got == want, method
