@@ -403,7 +403,9 @@ def son_local_candidates(baskets: DataFrame, fraction: float, chunk_col: str = "
     FP-growth, whose work follows the size of its output: a low local
     threshold can make a chunk's answer very large (a few wide baskets that
     share k items already give 2^k itemsets), and FP-growth produces those
-    rows without enumerating every basket's subsets first. ``'apriori'`` mines
+    rows without enumerating every basket's subsets first; each chunk's sets
+    are written once and duplicates across chunks are removed by anti joins
+    against the smaller outputs instead of a global distinct. ``'apriori'`` mines
     all chunks together as groups of one level-wise job. The chunk count is a
     parameter of the job, so the loop over chunks is short.
     """
@@ -415,16 +417,32 @@ def son_local_candidates(baskets: DataFrame, fraction: float, chunk_col: str = "
     from pyspark.ml.fpm import FPGrowth
 
     sizes = {r[0]: r[1] for r in baskets.groupBy(chunk_col).agg(F.count(F.lit(1))).collect()}
-    parts = None
+    work = scratch_path(baskets.sparkSession, "son_local")
+    found: list[tuple[int, DataFrame]] = []
     for chunk, size in sorted(sizes.items()):
         t = max(1, math.floor(fraction * size))
         # FP-growth keeps itemsets with count >= ceil(minSupport * size); half a
         # basket below t makes that exactly t whatever the rounding.
         fp = FPGrowth(itemsCol="items", minSupport=(t - 0.5) / size, minConfidence=1.0)
         part = baskets.where(F.col(chunk_col) == F.lit(chunk)).select("items")
-        found = fp.fit(part).freqItemsets.select(F.array_sort("items").alias("itemset"))
-        parts = found if parts is None else parts.unionByName(found)
-    return parts.distinct()
+        sets = fp.fit(part).freqItemsets.select(F.array_sort("items").alias("itemset"))
+        saved, seen = materialize_df(sets, f"{work}/chunk={chunk}", F.count(F.lit(1)).alias("n"))
+        found.append((int(seen["n"]), saved))
+    # Each chunk's sets are already distinct. Taking chunks from the smallest
+    # output up, a set is kept only if no smaller chunk produced it; the sets
+    # seen so far are the small side of an anti join, so the largest output is
+    # never shuffled.
+    found.sort(key=lambda f: f[0])
+    result, earlier, earlier_rows = None, None, 0
+    for rows, sets in found:
+        fresh = sets
+        if earlier is not None:
+            other = F.broadcast(earlier) if earlier_rows <= BROADCAST_PAIRS else earlier
+            fresh = sets.join(other, "itemset", "left_anti")
+        result = fresh if result is None else result.unionByName(fresh)
+        earlier = sets if earlier is None else earlier.unionByName(sets)
+        earlier_rows += rows
+    return result
 
 
 def son_itemsets(baskets: DataFrame, fraction: float, chunks: int) -> DataFrame:
