@@ -33,7 +33,7 @@ WORD = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 BLOCK_CHARS = 2_000_000
 
 #: Characters of words whose ids a task remembers at most; then it starts anew.
-KNOWN_CHARS = 8_000_000
+KNOWN_CHARS = 4_000_000
 
 
 def rank_file(name: str, folder: str | None = None) -> str:

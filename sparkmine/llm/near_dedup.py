@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 import sparkmine
 from sparkmine.llm.common import save, spread_if_small
-from sparkmine.llm.repeats import document_number, run_hashes
+from sparkmine.llm.repeats import document_number, run_hashes, text_blocks
 from sparkmine.session import ship_by_value
 
 SHINGLE = 5
@@ -30,9 +30,6 @@ SIMILAR = 0.8
 #: 16 bands of 4 coordinates: a pair of similarity 0.8 is missed about twice in 10,000 times.
 BANDS, BAND = 16, 4
 
-#: Texts that one round of darts is thrown at.
-TEXTS_AT_ONCE = 500
-
 
 def mixed(codes: np.ndarray, salt: int) -> np.ndarray:
     """A hash of each code."""
@@ -108,8 +105,7 @@ def signatures(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarr
 
 def _in_blocks(batch: pa.RecordBatch, counted: bool) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
     docs = batch.column("doc").to_numpy()
-    for begin in range(0, len(docs), TEXTS_AT_ONCE):
-        texts = batch.column("text").slice(begin, TEXTS_AT_ONCE).cast(pa.binary()).to_pylist()
+    for begin, texts in text_blocks(batch.column("text")):
         sets = [(e, n if counted else np.ones(len(e))) for e, n in map(shingles, texts)]
         some = np.array([i for i, (e, _) in enumerate(sets) if len(e)], np.int64)
         yield docs[begin + some], [sets[i] for i in some]

@@ -26,13 +26,13 @@ from sparkmine.session import ship_by_value
 SHARD_STRETCHES = 20_000
 
 #: Bytes of stretches in a shard, about.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 
 #: Documents with recurring stretches or with spans, of some hundred bytes each, that every task may hold at once.
 DOCUMENTS_AT_ONCE = 100_000
 
 #: Bytes of text whose hashes a task holds at a time.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 1_000_000
 
 #: Turns a text's UTF-8 bytes into unit codes.
 Units = Callable[[bytes], np.ndarray]
@@ -93,7 +93,7 @@ def stretches(codes: np.ndarray, sizes: np.ndarray, window: int, gram: int) -> t
     return texts[new], places[new], end - new, anchors[new].astype(np.int64), moved[end - 1] > moved[new]
 
 
-def _texts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+def text_blocks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Texts of a batch as bytes, in blocks, with the place of each block."""
     block, begin, size = [], 0, 0
     for i, text in enumerate(column.cast(pa.large_binary()).to_pylist()):
@@ -112,7 +112,7 @@ def anchored(texts: DataFrame, units: Units, window: int, gram: int) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             docs = batch.column("doc").to_numpy()
-            for begin, block in _texts(batch.column("text")):
+            for begin, block in text_blocks(batch.column("text")):
                 codes = [units(t) for t in block]
                 text, start, n, anchor, twice = stretches(np.concatenate(codes), np.array([len(c) for c in codes]), window, gram)
                 columns = {"doc": docs[begin + text], "start": start.astype(np.int32), "n": n.astype(np.int32), "anchor": anchor, "twice": twice.astype(bool)}

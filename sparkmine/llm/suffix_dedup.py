@@ -41,23 +41,24 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     for size in (1, 2, 4):
         word = (word[:-size] << np.uint64(8 * size)) | word[size:]
     word = word[:n]
-    order = np.argsort(word, kind="stable")
-    rank = np.empty(2 * n + 1, np.int64)
-    rank[n:] = -1
+    order = np.argsort(word).astype(np.int32)
+    rank = np.empty(n + 1, np.int32)
+    rank[n] = -1
 
     def rerank(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Ranks the suffixes at ``places`` of the order, whose keys are sorted; gives the places still tied."""
         new = np.concatenate(([True], keys[1:] != keys[:-1]))
-        rank[order[places]] = places[np.maximum.accumulate(np.where(new, np.arange(len(places)), 0))]
+        rank[order[places]] = places[np.maximum.accumulate(np.where(new, np.arange(len(places), dtype=np.int32), 0))]
         alone = new & np.concatenate((new[1:], [True]))
         return places[~alone]
 
-    tied = rerank(np.arange(n), word[order]) if n else np.empty(0, np.int64)
+    tied = rerank(np.arange(n, dtype=np.int32), word[order])
+    del word
     size = 8
     while len(tied) and size < depth:
         suffixes = order[tied]
-        keys = rank[suffixes] * (n + 1) + rank[np.minimum(suffixes + size, n)] + 1
-        by = np.argsort(keys, kind="stable")
+        keys = rank[suffixes].astype(np.int64) * (n + 1) + rank[np.minimum(suffixes + size, n)] + 1
+        by = np.argsort(keys)
         order[tied] = suffixes[by]
         tied = rerank(tied, keys[by])
         size *= 2
@@ -72,9 +73,9 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     suffixes compared, eight bytes at a time.
     """
     n = len(text)
-    before = np.full(n, -1, np.int64)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
-    place = np.arange(n)
+    place = np.arange(n, dtype=np.int32)
     follows = np.zeros(n, bool)
     follows[1:] = (before[1:] > 0) & (before[:-1] >= 0) & (before[1:] == before[:-1] + 1) & (text[:-1] == text[np.maximum(before[1:] - 1, 0)])
     padded = np.concatenate((text, np.zeros(16, np.uint8)))
@@ -82,7 +83,7 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     for size in (1, 2, 4):
         word = (word[:-size] << np.uint64(8 * size)) | word[size:]
     heads = np.flatnonzero(~follows & (before >= 0))
-    length = np.zeros(n, np.int64)
+    length = np.zeros(n, np.int32)
     active = heads
     while len(active):
         a, b = active + length[active], before[active] + length[active]
@@ -92,7 +93,7 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
         same = differ == 0
         rest = active[~same]
         top = differ[~same]
-        equal = np.zeros(len(rest), np.int64)
+        equal = np.zeros(len(rest), np.int32)
         for k in range(1, 8):
             equal += top < (np.uint64(1) << np.uint64(64 - 8 * k))
         length[rest] += equal
