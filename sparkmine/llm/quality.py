@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.common import save
+from sparkmine.llm.common import let, save
 
 #: Labelled documents that a model is fitted to, at most; chosen by a hash of their id.
 TRAINING_ROWS = 20_000
@@ -42,7 +42,7 @@ def statistics(text: Column) -> dict[str, Column]:
         "bars": (F.length(text) - F.length(F.replace(text, F.lit("|"), F.lit("")))) / n,
         "shouts": (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))) / n,
         "capitals": F.regexp_count(text, F.lit(r"\p{Lu}\p{Lu}")) / n,
-        "repeats": F.regexp_count(text, F.lit(r"(?<!\S)(\S+)(?=\s\1(?!\S))")) / n,
+        "repeats": let(words, lambda w: F.size(F.filter(w, lambda x, i: (i > 0) & (x == F.get(w, i - 1))))) / n,
     }
 
 
