@@ -16,11 +16,11 @@ JOINING_CHARS = "'-"
 # key: space, tab, newline, vertical tab, form feed and carriage return.
 ASCII_WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-MINUS_INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+MINUS_INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A decimal number as a rating field may hold it: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent, or NaN in any case.
-DECIMAL_OR_NAN_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])$"
+DECIMAL_OR_NAN_PATTERN = r"^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[nN][aA][nN])\z"
 
 
 def _col(c) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from sparkmine.functions.text import clean_key_alnum, clean_key_ascii, format_mean
+from sparkmine.functions.text import INTEGER_PATTERN, clean_key_alnum, clean_key_ascii, format_mean
 from sparkmine.plans.records import venue_report
 from sparkmine.sources.records import record_quarantine
 
@@ -58,3 +58,8 @@ def test_metric_report(spark):
     df = spark.createDataFrame([(1, 2.27767121), (2, 0.5)], "iteration INT, rmse DOUBLE")
     got = [r["rmse_text"] for r in metric_report(df, "rmse", 4).orderBy("iteration").collect()]
     assert got == ["2.2777", "0.5000"]
+
+
+def test_number_before_a_line_end_is_no_number(spark):
+    rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "v string")
+    assert [r.ok for r in rows.select(F.col("v").rlike(INTEGER_PATTERN).alias("ok")).collect()] == [True, False, False]
