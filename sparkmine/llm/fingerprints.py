@@ -2,8 +2,8 @@
 
 Every run of five words is hashed once. The hash's high bits choose one of 128
 bins, and each bin keeps its smallest hash. An empty bin takes the value of a
-full one, drawn by a hash of the two bins' numbers, so two similar texts fill
-it alike (optimal densification). Each value is hashed with its bin's number, and the
+full one: hashes of its number draw bins until one is full, so two similar texts
+fill it alike (optimal densification). Each value is hashed with its bin's number, and the
 lowest four bits are kept, as a hex digit. Unrelated values agree in them one time in 16; the estimate corrects that.
 """
 
@@ -18,6 +18,9 @@ SHINGLE = 5
 BINS = 128
 CHANCE = 1 / 16
 
+#: Bins drawn for an empty one. If all are empty, the text has few full bins, and the one with the lowest hash is taken.
+DRAWS = 16
+
 
 def _shingles(text: Column) -> Column:
     """Hashes of every five words in a row; a shorter text is one shingle, an empty one has none."""
@@ -35,10 +38,13 @@ def _bin(value: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The text's fingerprint, 128 hex digits. Null and empty texts have the empty one."""
     first = lambda v: F.filter(v, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(v, i - 1))))  # of each bin, as v is sorted
-    drawn = lambda full, j: F.array_min(F.transform(full, lambda x: F.struct(F.xxhash64(j, _bin(x)).alias("draw"), x.alias("value"))))["value"]
-    value = lambda full, bins, j: let(F.array_position(bins, j), lambda at: F.when(at > 0, F.get(full, at.cast("int") - 1)).otherwise(drawn(full, j)))
-    digits = lambda full, bins: F.array_join(F.transform(F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long")), lambda j: F.lower(F.hex(F.xxhash64(value(full, bins, j), j).bitwiseAND(15)))), "")
-    packed = let(F.sort_array(_shingles(text)), lambda v: let(first(v), lambda full: let(F.transform(full, _bin), lambda bins: F.when(F.size(full) > 0, digits(full, bins)))))
+    bins = F.sequence(F.lit(0).cast("long"), F.lit(BINS - 1).cast("long"))
+    dealt = lambda full: let(F.transform(full, _bin), lambda found: F.transform(bins, lambda j: F.get(full, F.nullif(F.array_position(found, j), F.lit(0)).cast("int") - 1)))
+    tried = lambda by_bin, j: [F.get(by_bin, F.xxhash64(j, F.lit(n)).bitwiseAND(BINS - 1).cast("int")) for n in range(DRAWS)]
+    nearest = lambda full, j: F.array_min(F.transform(full, lambda x: F.struct(F.xxhash64(j, _bin(x)).alias("draw"), x.alias("value"))))["value"]
+    digit = lambda value, j: F.lower(F.hex(F.xxhash64(value, j).bitwiseAND(15)))
+    digits = lambda full, by_bin: F.array_join(F.transform(by_bin, lambda x, j: digit(F.coalesce(x, *tried(by_bin, j), nearest(full, j)), j)), "")
+    packed = let(F.sort_array(_shingles(text)), lambda v: let(first(v), lambda full: F.when(F.size(full) > 0, let(dealt(full), lambda by_bin: digits(full, by_bin)))))
     return F.coalesce(packed, F.lit(""))
 
 
@@ -80,14 +86,15 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     read = docs.select("doc_id", text.alias("text")).select("doc_id", "text", row_key().alias("key"))
-    follows = save(neighbours(read.select("key", "doc_id", F.length("text").alias("n_chars"))), "neighbours")
-    marked = read.withColumn("fingerprint", fingerprint(F.col("text"))).repartition("key")
-    begun = marked.join(follows, "key").select(
-        F.col("before").alias("key"), F.expr("left(text, before_chars div 3)").alias("begin"), F.col("fingerprint").alias("next_fingerprint")
-    )
-    n = F.length("text")
-    edited = F.expr("concat(left(text, length(text) - length(text) div 3), begin)")
-    both = marked.dropDuplicates(["key"]).join(begun.dropDuplicates(["key"]), "key").withColumn("edited_text", edited)
+    own = read.select("key", "doc_id", F.length("text").alias("n_chars"), fingerprint(F.col("text")).alias("fingerprint"))
+    own = save(own.dropDuplicates(["key"]), "fingerprints")
+    follows = save(neighbours(own.select("key", "doc_id", "n_chars")), "neighbours")
+    after = own.join(follows, "key").select(F.col("before").alias("key"), F.col("fingerprint").alias("next_fingerprint"))
+    told = own.select("key", "n_chars", "fingerprint").join(after, "key")
+    texts = read.dropDuplicates(["key"])
+    begun = texts.join(follows, "key").select(F.col("before").alias("key"), F.expr("left(text, before_chars div 3)").alias("begin"))
+    edited = F.expr("concat(left(text, n_chars - n_chars div 3), begin)")
+    both = texts.join(begun, "key").join(told, "key").withColumn("edited_text", edited)
     return both.select(
-        "doc_id", n.cast("long").alias("n_chars"), "edited_text", "fingerprint", fingerprint(F.col("edited_text")).alias("edited_fingerprint"), "next_fingerprint"
+        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_text", "fingerprint", fingerprint(F.col("edited_text")).alias("edited_fingerprint"), "next_fingerprint"
     )
