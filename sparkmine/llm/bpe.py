@@ -12,7 +12,9 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -90,17 +92,27 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known, self.chars = tokenizer, {}, 0
+        self.tokenizer = tokenizer
+        self.forget()
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.chars = 0
+        self.ids = pa.array([], pa.large_list(pa.int32()))  # of each known word
+
+    def __call__(self, texts: list[str]) -> pa.Array:
         words = [re.findall(WORD, text) for text in texts]
         if self.chars > KNOWN_CHARS:
-            self.known, self.chars = {}, 0
+            self.forget()
         new = list(set().union(*words) - self.known.keys())
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
         self.chars += sum(map(len, new))
-        known = self.known
-        return [[i for word in found for i in known[word]] for found in words]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        self.ids = pa.concat_arrays([self.ids, pa.array(found, self.ids.type)])
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64)
+        taken = self.ids.take(pa.array(numbers))
+        ends = taken.offsets.to_numpy()[np.cumsum([0, *map(len, words)])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.flatten())
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> DataFrame:
@@ -121,7 +133,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> D
             for block in _blocks(texts):
                 columns = {"doc_id": batch.column("doc_id").slice(at, len(block))}
                 if not offsets:
-                    columns["ids"] = pa.array(words(block), whole)
+                    columns["ids"] = words(block)
                 else:
                     found = tokenizer.encode_batch(block, add_special_tokens=False)
                     spans = [f.offsets for f in found]
@@ -143,14 +155,22 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     between tokens is whole again. Null ids give no bytes; an unknown id fails.
     """
     characters = {c: b for b, c in enumerate(byte_characters())}
-    source = tokenizer_json(ranks)
+    vocabulary = {i: bytes(characters[c] for c in word) for word, i in Tokenizer.from_str(tokenizer_json(ranks)).get_vocab().items()}
+    listed = [vocabulary.get(i) for i in range(max(vocabulary, default=-1) + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spelled = Tokenizer.from_str(source).get_vocab()
-        token = {i: bytes(characters[c] for c in word) for word, i in spelled.items()}
+        tokens = pa.array(listed, pa.large_binary())
         for batch in batches:
-            joined = [b"".join([token[i] for i in ids or ()]) for ids in batch.column("ids").to_pylist()]
-            yield batch.append_column("bytes", pa.array(joined, pa.binary()))
+            ids = batch.column("ids")
+            taken = tokens.take(ids.flatten())
+            if taken.null_count:
+                raise ValueError("an id is not in the vocabulary")
+            # The tokens' bytes lie end to end already; a document's are those from its first token to its last.
+            _, ends, joined = taken.buffers()
+            sizes = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.frombuffer(ends, np.int64)[np.cumsum([0, *sizes])] if len(taken) else np.zeros(len(ids) + 1, np.int64)
+            whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), joined])
+            yield batch.append_column("bytes", whole.cast(pa.binary()))
 
     ship_by_value(sparkmine)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
