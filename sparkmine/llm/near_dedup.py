@@ -148,6 +148,22 @@ def linked(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     return both.where(common >= F.lit(similar) * (total - common)).select("a", "b")
 
 
+def rare_pairs(sets: DataFrame, similar: float) -> DataFrame:
+    """Pairs, of a and b, from different groups that hold all pairs of at least such similarity.
+
+    Similar sets lack at most a fixed share of each other's elements, so they have
+    one in common among that share, plus one, of each set's rarest elements.
+    """
+    elements = sets.select("doc", "group", F.explode("elements").alias("element"))
+    counts = elements.groupBy("element").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("split"))
+    ranked = elements.join(counts, "element").groupBy("doc", "group").agg(F.sort_array(F.collect_list(F.struct("n", "element", "split"))).alias("ranked"))
+    needed = F.size("ranked") - F.ceil(F.lit(similar) * F.size("ranked") - 1e-9) + 1
+    rare = ranked.select("doc", "group", F.explode(F.slice("ranked", F.lit(1), needed.cast("int"))).alias("r")).where("r.split")
+    rare = save(rare.select("doc", "group", "r.element"), "rare-shingles")
+    other = rare.select("element", F.col("doc").alias("b"), F.col("group").alias("h"))
+    return rare.join(other, "element").where("group < h").select(F.col("doc").alias("a"), "b")
+
+
 def components(links: DataFrame) -> DataFrame:
     """doc and group, the smallest document it is linked to over any number of links."""
     ends = save(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
@@ -194,10 +210,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
         placed = members.join(groups, "doc", "left").join(degrees, "doc", "left").select("band", "doc", F.coalesce("group", "doc").alias("group"), F.coalesce("degree", F.lit(0)).alias("degree"))
         placed = save(placed, "placed")
         open_bands = placed.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.max(F.struct("degree", "doc", "group")).alias("lead")).where("g < h")
-        if last:  # what is still apart within a band is compared pair by pair
-            rest = placed.join(open_bands.select("band"), "band")
-            other = rest.select("band", F.col("doc").alias("b"), F.col("group").alias("h"))
-            tried = rest.join(other, "band").where("group < h").select(F.col("doc").alias("a"), "b")
+        if last:  # what is still apart is compared where it shares a rare shingle
+            apart = placed.join(open_bands.select("band"), "band").select("doc", "group").distinct()
+            tried = rare_pairs(sets.join(apart, "doc"), similar)
         else:
             tried = placed.join(open_bands, "band").where("group != lead.group").select(F.col("lead.doc").alias("a"), F.col("doc").alias("b"))
         links = save(links.unionByName(linked(tried.distinct(), sets, similar)), "links")
