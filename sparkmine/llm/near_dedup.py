@@ -148,20 +148,35 @@ def linked(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
     return both.where(common >= F.lit(similar) * (total - common)).select("a", "b")
 
 
+def matchable(sets: DataFrame, similar: float) -> DataFrame:
+    """The sets that may have a set of another group so similar: enough of their elements occur in several groups."""
+    elements = sets.select("doc", "group", F.explode("elements").alias("element"))
+    split = elements.groupBy("element").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
+    common = elements.join(split, "element").groupBy("doc").agg(F.count("*").alias("common"))
+    enough = F.col("common") >= F.lit(similar) * F.size("elements") - 1e-9
+    return save(sets.join(common, "doc").where(enough).drop("common"), "matchable")
+
+
 def rare_pairs(sets: DataFrame, similar: float) -> DataFrame:
     """Pairs, of a and b, from different groups that hold all pairs of at least such similarity.
 
     Similar sets lack at most a fixed share of each other's elements, so they have
-    one in common among that share, plus one, of each set's rarest elements.
+    one in common among that share, plus one, of each set's rarest elements. After
+    the first one in common, enough elements must be left in both sets.
     """
+    for _ in range(2):  # sets that leave take elements with them that others counted on
+        sets = matchable(sets, similar)
     elements = sets.select("doc", "group", F.explode("elements").alias("element"))
-    counts = elements.groupBy("element").agg(F.count("*").alias("n"), (F.min("group") < F.max("group")).alias("split"))
-    ranked = elements.join(counts, "element").groupBy("doc", "group").agg(F.sort_array(F.collect_list(F.struct("n", "element", "split"))).alias("ranked"))
-    needed = F.size("ranked") - F.ceil(F.lit(similar) * F.size("ranked") - 1e-9) + 1
-    rare = ranked.select("doc", "group", F.explode(F.slice("ranked", F.lit(1), needed.cast("int"))).alias("r")).where("r.split")
-    rare = save(rare.select("doc", "group", "r.element"), "rare-shingles")
-    other = rare.select("element", F.col("doc").alias("b"), F.col("group").alias("h"))
-    return rare.join(other, "element").where("group < h").select(F.col("doc").alias("a"), "b")
+    counts = elements.groupBy("element").agg(F.count("*").alias("n"))
+    ranked = elements.join(counts, "element").groupBy("doc", "group").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("ranked"))
+    size = F.size("ranked")
+    needed = size - F.ceil(F.lit(similar) * size - 1e-9) + 1
+    rare = ranked.select("doc", "group", size.alias("size"), F.posexplode(F.slice("ranked", F.lit(1), needed.cast("int"))).alias("at", "r")).where("r.n > 1")
+    a = save(rare.select("doc", "group", "r.element", "size", (F.col("size") - F.col("at")).alias("left")), "rare-shingles")
+    b = a.select("element", *(F.col(c).alias(f"other_{c}") for c in ("doc", "group", "size", "left")))
+    common = F.lit(similar / (1 + similar)) * (F.col("size") + F.col("other_size")) - 1e-9
+    fits = (a["element"] == b["element"]) & (F.col("group") < F.col("other_group")) & (F.least("left", "other_left") >= common)
+    return a.join(b, fits).select(F.col("doc").alias("a"), F.col("other_doc").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
