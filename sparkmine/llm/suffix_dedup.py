@@ -62,6 +62,10 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         order[tied] = suffixes[by]
         tied = rerank(tied, keys[by])
         size *= 2
+    # Equal ones go by place, so that two neighbours are mostly followed by two neighbours.
+    keys = rank[order[tied]].astype(np.int64) * n + order[tied]
+    keys.sort()
+    order[tied] = keys % n
     return order
 
 
@@ -118,14 +122,21 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def compare(length: int, rows: list[tuple[int, int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """Spans of repeated strings in stretches of (doc, start, n, anchor, content)."""
-    at: dict[bytes, list[tuple[int, int]]] = {}
-    for doc, start, _, _, content in rows:
-        at.setdefault(content, []).append((doc, start))
-    for (content, places), found in zip(at.items(), repeated_starts(list(at), length), strict=True):
+    """Spans of repeated strings in stretches of (doc, start, n, anchor, content).
+
+    A stretch that stands at several places is repeated as a whole. Only anchors
+    with a stretch that stands at one place need the suffix array.
+    """
+    at: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+    for doc, start, _, anchor, content in rows:
+        at.setdefault((anchor, content), []).append((doc, start))
+    single = {anchor for (anchor, _), places in at.items() if len(places) == 1}
+    sorted_ones = [key for key in at if key[0] in single]
+    starts = dict(zip(sorted_ones, repeated_starts([content for _, content in sorted_ones], length), strict=True)) if sorted_ones else {}
+    for key, places in at.items():
         if len(places) > 1:
-            runs = [(0, len(content))]
-        elif len(found):
+            runs = [(0, len(key[1]))]
+        elif len(found := starts[key]):
             breaks = np.flatnonzero(np.diff(found) > length)
             runs = list(zip(found[np.concatenate(([0], breaks + 1))].tolist(), (found[np.concatenate((breaks, [len(found) - 1]))] + length).tolist(), strict=True))
         else:
