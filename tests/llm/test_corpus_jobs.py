@@ -100,6 +100,23 @@ def test_near_duplicates(docs, texts):
     assert all(r.first == (r.group == i) for i, r in rows.items())
 
 
+def test_rare_pairs_hold_all_similar_sets_of_different_groups(spark):
+    rng = random.Random(11)
+    sets = []
+    for size in (5, 20, 21, 60):
+        base = rng.sample(range(500), size)
+        for _ in range(12):
+            kept = rng.sample(base, size - rng.randint(0, size // 5))
+            sets.append(sorted({*kept, *rng.sample(range(500), rng.randint(0, size // 8))}))
+    group = [i - i % 3 for i in range(len(sets))]
+    rows = spark.createDataFrame(list(zip(range(len(sets)), group, sets, strict=True)), "doc long, `group` long, elements array<long>")
+    pairs = [(r.a, r.b) for r in near_dedup.rare_pairs(rows, 0.8).collect()]
+    alike = lambda a, b: len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})
+    wanted = {(a, b) for a in range(len(sets)) for b in range(len(sets)) if group[a] < group[b] and alike(a, b)}
+    assert len(wanted) > 20
+    assert wanted <= set(pairs)
+
+
 def test_weighted_signatures_estimate_similarity():
     shared = np.arange(1, 4, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     a, b = near_dedup.signatures([(shared, np.array([3.0, 1.0, 2.5])), (shared, np.array([1.0, 2.0, 2.5]))], 4096)
