@@ -13,6 +13,9 @@ from sparkmine.llm import bpe, decontaminate, near_dedup, quality, suffix_dedup
 from sparkmine.llm.common import save, table
 from sparkmine.llm.queries import GOOD, RANKS
 
+#: Words of a passage that may stand at one place only.
+PASSAGE = 51
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality rules, learnt from the labels, reject."""
@@ -26,8 +29,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts strings of 400 bytes that stand at several places out of the texts."""
-    return suffix_dedup.without_repeats(docs)
+    """Cuts passages of over 50 words, and strings of 400 bytes, that stand at several places out of the texts."""
+    return suffix_dedup.without_repeats(docs, words=PASSAGE)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,20 +4,24 @@ Finds every byte string of a given length that stands at two places of a corpus,
 in different documents or in one. Stretches of text that may repeat are dealt
 into shards, equal strings into the same one, so that shards need not be merged.
 Each shard gets a suffix array, by Larsson and Sadakane's refinement, and the
-length of the prefix that neighbouring suffixes share, by Kasai's rule.
+length of the prefix that neighbouring suffixes share, by Kasai's rule. Passages
+of a given number of words are found in the same way, with a code for each word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import sparkmine
 from sparkmine.llm import repeats
 from sparkmine.llm.common import save, spread_if_small
+from sparkmine.llm.phrase_dedup import SPACE, word_codes
 from sparkmine.llm.repeats import run_hashes
 from sparkmine.session import ship_by_value
 
@@ -26,6 +30,12 @@ LENGTH = 400
 #: Bytes that are hashed to choose anchors.
 GRAM = 32
 
+#: Words that are hashed to choose anchors of passages.
+WORD_GRAM = 4
+
+#: Bytes of a word's code.
+CODE = 4
+
 #: Ends every piece of a shard's text; no UTF-8 text has this byte.
 END = b"\xff"
 
@@ -121,8 +131,8 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(either[b : b + max(s - length + 1, 0)]) for b, s in zip(begins, sizes, strict=True)]
 
 
-def compare(length: int, rows: list[tuple[int, int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
-    """Spans of repeated strings in stretches of (doc, start, n, anchor, content).
+def compare(length: int, rows: list[tuple[int, int, int, int, bytes]], step: int = 1) -> Iterator[tuple[int, int, int]]:
+    """Spans of repeated strings in stretches of (doc, start, n, anchor, content). Strings begin at multiples of ``step``.
 
     A stretch that stands at several places is repeated as a whole. Only anchors
     with a stretch that stands at one place need the suffix array.
@@ -136,7 +146,7 @@ def compare(length: int, rows: list[tuple[int, int, int, int, bytes]]) -> Iterat
     for key, places in at.items():
         if len(places) > 1:
             runs = [(0, len(key[1]))]
-        elif len(found := starts[key]):
+        elif len(found := starts[key][starts[key] % step == 0]):
             breaks = np.flatnonzero(np.diff(found) > length)
             runs = list(zip(found[np.concatenate(([0], breaks + 1))].tolist(), (found[np.concatenate((breaks, [len(found) - 1]))] + length).tolist(), strict=True))
         else:
@@ -146,9 +156,69 @@ def compare(length: int, rows: list[tuple[int, int, int, int, bytes]]) -> Iterat
                 yield doc, start + begin, start + end
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = ()) -> DataFrame:
+def word_code(number: int) -> bytes:
+    """Only the first byte of a code is above 127, so equal strings of codes begin at the same byte of a code."""
+    return bytes((128 | number >> 21, number >> 14 & 127, number >> 7 & 127, number & 127))
+
+
+def compare_words(length: int, rows: list[tuple[int, int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
+    """Like ``compare``, with starts, lengths and spans in words."""
+    listed = [content.split() for *_, content in rows]
+    codes = {word: word_code(i) for i, word in enumerate(sorted(set().union(*listed)))}
+    coded = [(doc, CODE * start, n, anchor, b"".join([codes[w] for w in words])) for (doc, start, n, anchor, _), words in zip(rows, listed, strict=True)]
+    for doc, begin, end in compare(CODE * length, coded, CODE):
+        yield doc, begin // CODE, end // CODE
+
+
+def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
+    """Spans (doc, begin, end) of strings of ``length`` bytes that start at several places."""
+    found = save(repeats.anchored(texts, lambda t: np.frombuffer(t, np.uint8), length, GRAM), "anchors")
+    again = repeats.recurring(found, within=True)
+    pieces = lambda text, cuts: [text[start : start + n + length - 1] for start, n in cuts]
+    hashes = lambda text, cuts: [run_hashes(np.frombuffer(text, np.uint8)[start : start + n + length - 1], length).astype(np.int64) for start, n in cuts]
+    return _compared(texts, again, length, pieces, hashes, 1, compare)
+
+
+def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
+    """Spans (doc, begin, end), in bytes, of passages of ``length`` words that start at several places, whatever space is between the words."""
+    found = save(repeats.anchored(texts, word_codes, length, WORD_GRAM), "word-anchors")
+    again = repeats.recurring(found, within=True)
+
+    def pieces(text: bytes, cuts: list[tuple[int, int]]) -> list[bytes]:
+        words = text.split()
+        return [b" ".join(words[start : start + n + length - 1]) for start, n in cuts]
+
+    def hashes(text: bytes, cuts: list[tuple[int, int]]) -> list[np.ndarray]:
+        codes = word_codes(text)
+        return [run_hashes(codes[start : start + n + length - 1], length).astype(np.int64) for start, n in cuts]
+
+    spans = save(repeats.merged(_compared(texts, again, length, pieces, hashes, 2 * CODE, compare_words)), "word-spans")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text, found in zip(batch.column("doc").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist(), strict=True):
+                words = [m.span() for m in re.finditer(rb"\S+", text)]
+                rows += [(doc, words[s["begin"]][0], words[s["end"] - 1][1]) for s in found]
+            yield pa.RecordBatch.from_pydict({name: pa.array([r[i] for r in rows], pa.int64()) for i, name in enumerate(("doc", "begin", "end"))})
+
+    return texts.join(spread_if_small(spans, repeats.DOCUMENTS_AT_ONCE), "doc").select("doc", "text", "spans").mapInArrow(run, "doc bigint, begin bigint, end bigint")
+
+
+def _compared(texts: DataFrame, again: DataFrame, length: int, pieces: Callable, hashes: Callable, unit: int, within_shard: Callable) -> DataFrame:
+    """Spans of what repeats in recurring stretches, whose units take ``unit`` bytes each: compared in shards, crowded anchors by hash."""
+    ship_by_value(sparkmine)
+    size = unit * again.agg(F.coalesce(F.sum(F.col("n") + length), F.lit(0))).first()[0]
+    usual = repeats.in_shards(repeats.cut_out(texts, again.where("NOT crowded"), pieces, "binary"), size, lambda rows: within_shard(length, rows))
+    crowded = again.where("crowded")
+    return usual if crowded.isEmpty() else usual.unionByName(repeats.by_hash(repeats.cut_out(texts, crowded, hashes, "array<bigint>"), length, earlier=False))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = (), words: int | None = None) -> DataFrame:
     """Finds all bytes inside strings of ``length`` bytes that start at another place of the corpus too.
 
+    With ``words``, passages of so many words count as well, however short.
+
     Returns for every document doc_id, text (null: empty), n_bytes and spans
     (begin and end of each maximal run of such bytes), one row per input row,
     and the columns named in ``others``.
@@ -156,26 +226,24 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, others: Sequence[str]
     """
     read = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(F.lit(0), *(docs[c] for c in others)).alias("others"))
     read = read.withColumns({"doc": repeats.document_number(), "hash": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
-    copied = read.where(F.col("n_bytes") >= length).groupBy("hash", "n_bytes").agg(F.count("*").alias("rows"), F.min("doc").alias("first")).where("rows > 1")
+    least = min(length, 2 * words - 1) if words else length
+    long = F.col("n_bytes") >= length
+    if words:
+        long = long | (F.size(F.array_remove(F.split("text", SPACE), "")) >= words)
+    copied = read.where(F.col("n_bytes") >= least).groupBy("hash", "n_bytes").agg(F.count("*").alias("rows"), F.min("doc").alias("first")).where("rows > 1")
     copied = spread_if_small(save(copied, "copied-texts"))
     marked = read.join(copied, ["hash", "n_bytes"], "left")
 
-    texts = marked.where(f"n_bytes >= {length} AND (first IS NULL OR doc = first)").select("doc", "text")
-    found = save(repeats.anchored(texts, lambda t: np.frombuffer(t, np.uint8), length, GRAM), "anchors")
-    again = repeats.recurring(found, within=True)
-    pieces = lambda text, cuts: [text[start : start + n + length - 1] for start, n in cuts]
-    hashes = lambda text, cuts: [run_hashes(np.frombuffer(text, np.uint8)[start : start + n + length - 1], length).astype(np.int64) for start, n in cuts]
-    ship_by_value(sparkmine)
-    size = again.agg(F.coalesce(F.sum(F.col("n") + length), F.lit(0))).first()[0]
-    usual = repeats.in_shards(repeats.cut_out(texts, again.where("NOT crowded"), pieces, "binary"), size, lambda rows: compare(length, rows))
-    crowded = again.where("crowded")
-    spans = usual if crowded.isEmpty() else usual.unionByName(repeats.by_hash(repeats.cut_out(texts, crowded, hashes, "array<bigint>"), length, earlier=False))
+    texts = marked.where(f"n_bytes >= {least} AND (first IS NULL OR doc = first)").select("doc", "text")
+    spans = repeated_strings(texts, length)
+    if words:
+        spans = spans.unionByName(repeated_passages(texts, words))
     spans = spread_if_small(save(repeats.merged(spans), "spans"), repeats.DOCUMENTS_AT_ONCE)
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("n_bytes").cast("long").alias("end")))
     none = F.array().cast("array<struct<begin: bigint, end: bigint>>")
     return marked.join(spans, "doc", "left").select(
-        "doc_id", "text", F.col("n_bytes").cast("long").alias("n_bytes"), F.when(F.col("rows") > 1, whole).otherwise(F.coalesce("spans", none)).alias("spans"),
+        "doc_id", "text", F.col("n_bytes").cast("long").alias("n_bytes"), F.when((F.col("rows") > 1) & long, whole).otherwise(F.coalesce("spans", none)).alias("spans"),
         *(F.col("others")[c].alias(c) for c in others),
     )
 
@@ -187,7 +255,7 @@ def remaining_bytes(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, raw).otherwise(F.aggregate(repeats.gaps(spans, F.octet_length(text)), F.lit(b""), part))
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """Every document, all columns kept, without the repeated spans of its text.
 
     Spans are cut at characters: one that a span enters halfway stays, one that
@@ -199,4 +267,4 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     part = lambda gap: F.substring(F.col("text"), (gap["begin"] + 1).cast("int"), (gap["end"] - gap["begin"]).cast("int"))
     kept = F.array_join(F.transform(repeats.gaps(spans, F.length("text")), part), "")
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(kept)
-    return repeated_spans(docs, length, [c for c in docs.columns if c not in ("doc_id", "text")]).withColumn("text", text).select(*docs.columns)
+    return repeated_spans(docs, length, [c for c in docs.columns if c not in ("doc_id", "text")], words).withColumn("text", text).select(*docs.columns)

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkmine.llm import bpe, decontaminate, fingerprints, licenses, near_dedup, phrase_dedup, quality, repeats, sharding, suffix_dedup, url_rules
 
 SCHEMA = "doc_id long, text string, `group` string, size int, score string"
@@ -62,6 +63,20 @@ def test_repeated_strings(docs, texts, monkeypatch, limit):
     assert suffix_dedup.without_repeats(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("limit", [20_000, 1])
+def test_short_passages_of_many_words_are_cut(spark, monkeypatch, limit):
+    monkeypatch.setattr(repeats, "SHARD_STRETCHES", limit)
+    rng = random.Random(7)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    passage, shorter, solid = line(51), line(50), "x" * 420
+    assert 290 < len(passage) < 310
+    own = [line(60) for _ in range(8)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage.replace(' ', chr(10))}\n{own[3]}", f"{own[4]} {shorter} {own[5]}", f"{own[6]} {shorter}", f"{solid} {own[7]}", solid, passage, passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in corpus_pipeline.distinct_passages(spark, docs, "").collect()}
+    assert left == {i: t.split() for i, t in enumerate([f"{own[0]} {own[1]}", f"{own[2]} {own[3]}", texts[2], texts[3], own[7], "", "", ""])}
+
+
 @pytest.mark.parametrize("limit", [20_000, 1])
 def test_earlier_passages(docs, texts, monkeypatch, limit):
     monkeypatch.setattr(repeats, "SHARD_STRETCHES", limit)
