@@ -197,7 +197,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
 
     Returns for every row the columns of ``docs``, group (the number of the
     group's first document, which is its doc_id if it has one) and first
-    (whether this is that document); input columns of these names give way. With ``counted``, shingles weigh as often as they occur. Null
+    (true for one row of that document); input columns of these names give way. With ``counted``, shingles weigh as often as they occur. Null
     texts and texts without words are alone in their group. Repeated rows with
     an id are the same document.
     """
@@ -234,4 +234,14 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR, counted: bool = F
         groups = components(links)
     groups = spread_if_small(groups.withColumnRenamed("doc", "original"))
     group = F.coalesce("group", "original")
-    return marked.join(groups, "original", "left").select("row.*", group.alias("group"), (F.col("doc") == group).alias("first"))
+    told = marked.join(groups, "original", "left").select("row", "doc", group.alias("group"))
+    leads = F.col("doc") == F.col("group")
+    repeated = save(read.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1").select("doc"), "repeated-documents")
+    if repeated.isEmpty():
+        return told.select("row.*", "group", leads.alias("first"))
+    # Rows of one document may all lead their group; saved with a number each, one of them is picked.
+    repeated = spread_if_small(repeated)
+    rows = save(told.join(repeated, "doc", "left_semi").withColumn("place", F.monotonically_increasing_id()), "repeated-rows")
+    picked = rows.where(leads).groupBy("doc").agg(F.min(F.struct(F.xxhash64("row.text"), "place")).alias("least")).select("least.place", F.lit(True).alias("picked"))
+    chosen = rows.join(spread_if_small(save(picked, "picked-rows")), "place", "left").select("row.*", "group", F.coalesce("picked", F.lit(False)).alias("first"))
+    return told.join(repeated, "doc", "left_anti").select("row.*", "group", leads.alias("first")).unionByName(chosen)

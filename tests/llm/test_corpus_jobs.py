@@ -115,6 +115,16 @@ def test_near_duplicates(docs, texts):
     assert all(r.first == (r.group == i) for i, r in rows.items())
 
 
+def test_one_of_repeated_rows_and_of_copies_without_id_is_kept(spark):
+    rng = random.Random(9)
+    a, b, c = (" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(90)) for _ in range(3))
+    rows = [(1, a), (1, a), (None, b), (None, b), (None, b), (4, c), (5, c), (5, c), (None, None), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    distinct = corpus_pipeline.distinct_documents(spark, docs, "")
+    left = corpus_pipeline.distinct_passages(spark, distinct, "").collect()
+    assert sorted(((r.doc_id, r.text or "") for r in left), key=str) == sorted([(1, a), (None, b), (4, c), (None, ""), (7, "")], key=str)
+
+
 def test_rare_pairs_hold_all_similar_sets_of_different_groups(spark):
     rng = random.Random(11)
     sets = []
