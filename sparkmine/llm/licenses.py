@@ -1,8 +1,10 @@
 """License scans: which licence a file states, or takes over from a directory above it.
 
-Every line of a file, and the file as a whole, is compared with short licence
-notices by the cosine of their TF-IDF vectors. A line can only be similar enough
-if it holds one of a notice's heaviest words, so all other text is passed over.
+Every file is compared with licence notices, usual file headers and full licence
+texts by the cosine of their TF-IDF vectors: as a whole, line by line, and in runs
+of words as long as the notice, which may begin within a line and go over several.
+A part can only be similar enough if it holds one of a few telling words of the
+notice, so all other text is passed over. SPDX tags name their licence themselves.
 A file that is nothing but a licence holds for its directory, and a file without
 a notice of its own takes the licence of the nearest directory above it.
 """
@@ -10,12 +12,21 @@ a notice of its own takes the licence of the nearest directory above it.
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.llm.common import save, spread_if_small
 
+#: What the GNU licences ask to put at the start of each file.
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as published by the Free Software Foundation, "
+    "either version {1} of the License, or (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+    "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. "
+    "You should have received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>."
+)
+
 #: Usual notices, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -37,6 +48,39 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work, CC0 1.0"),
 ]
 
+#: Usual headers of source files, by SPDX identifier.
+HEADERS = [
+    (
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        "AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+    ),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+]
+
+#: Code mostly follows a header, so a file is nothing but a header only from this cosine on.
+ALONE = 0.95
+
+#: Full licence texts, one file each, named by SPDX identifier.
+TEXTS = Path(__file__).with_name("license_texts")
+
+#: Notices of more words are compared with whole files and lines only.
+RUN = 400
+
+#: From so many words on, a notice is a header or a full text and tells more than a sentence that several licences may share.
+LONG = 40
+
+_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?\)*"
+
+#: A tag that names the licence of its file, alone or as an expression.
+TAG = rf"SPDX-License-Identifier:[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)"
+
 #: Least cosine at which a line counts as a notice.
 SIMILAR = 0.75
 
@@ -46,65 +90,92 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def known_notices() -> list[tuple[str, str]]:
+    """The notices, the headers and the full licence texts."""
+    return NOTICES + HEADERS + [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+
+
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
-    """The notices as a table of license, notice (its number) and word with tf."""
+    """The notices as a table of license, notice (its number) and word with tf and at (its first place)."""
     names, texts = F.array(*(F.lit(n) for n, _ in notices)), F.array(*(F.lit(t) for _, t in notices))
     listed = spark.range(1).select(F.posexplode(F.arrays_zip(names.alias("license"), texts.alias("text"))).alias("notice", "n"))
-    return listed.select("notice", "n.license", F.explode(words_of(F.col("n.text"))).alias("word")).groupBy("notice", "license", "word").agg(F.count("*").alias("tf"))
+    return listed.select("notice", "n.license", F.posexplode(words_of(F.col("n.text"))).alias("at", "word")).groupBy("notice", "license", "word").agg(F.count("*").alias("tf"), F.min("at").alias("at"))
+
+
+def tagged(files: DataFrame) -> DataFrame:
+    """path, license and whole (there is nothing else) of the files with an SPDX tag."""
+    named = files.where(F.col("text").contains("SPDX-License-Identifier:")).withColumn("license", F.regexp_extract("text", TAG, 1)).where("license != ''")
+    return named.select("path", "license", (F.size(words_of(F.regexp_replace("text", TAG, ""))) == 0).alias("whole"))
 
 
-def find_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, similar: float = SIMILAR) -> DataFrame:
+def find_notices(files: DataFrame, notices: list[tuple[str, str]] | None = None, similar: float = SIMILAR) -> DataFrame:
     """The best licence notice of each file that has one.
 
     Returns path, license, similarity and whole (the file is nothing but the
     notice). A word's weight is its count times log((1 + files) / (1 + files
     with it)) + 1, over all files; words that no notice has weigh as if no file
-    had them. Among equally similar notices the first by name wins. Null texts
-    have no notice.
+    had them. An SPDX tag comes before headers and full texts, these before
+    single sentences. Among equally similar notices the first by name wins. Null
+    texts have no notice.
     """
-    listed = notice_table(files.sparkSession, notices).collect()
+    spark = files.sparkSession
+    notices = known_notices() if notices is None else notices
+    listed = notice_table(spark, notices).collect()
     vocabulary = sorted({r.word for r in listed})
-    in_notices = F.split(F.lit(" ".join(vocabulary)), " ")
+    words = words_of(F.col("text"))
+    values = lambda rows, schema: spark.range(1).select(F.explode(F.split(F.lit("\n".join(rows)), "\n")).alias("row")).select(F.from_csv("row", schema).alias("r")).select("r.*")
     read = files.select("path", "text").where("text IS NOT NULL")
-    seen = read.select(F.explode(F.concat(F.array(F.lit("")), F.array_intersect(words_of(F.col("text")), in_notices))).alias("word"))
-    counts = {r.word: r["n"] for r in seen.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    total = counts.get("", 0)  # every file counts once under the empty word
+    seen = read.select(F.explode(F.array_distinct(words)).alias("word"))
+    known = values(vocabulary, "word string")
+    counts = {r.word: r["n"] for r in seen.join(F.broadcast(known), "word").groupBy("word").agg(F.count("*").alias("n")).collect()}
+    total = read.count()
     weight = {w: math.log((1 + total) / (1 + counts.get(w, 0))) + 1 for w in vocabulary}
     unknown = math.log(1 + total) + 1
 
-    vectors: dict[tuple[int, str], dict[str, float]] = {}
+    found: dict[tuple[int, str], list] = {}
     for r in listed:
-        vectors.setdefault((r.notice, r.license), {})[r.word] = r.tf * weight[r.word]
-    needed, entries = set(), []
-    for (notice, name), vector in vectors.items():
-        norm = math.sqrt(sum(v * v for v in vector.values()))
+        found.setdefault((r.notice, r.license), []).append(r)
+    needed, entries, anchors = set(), [], set()
+    for (notice, name), rows in found.items():
+        size = sum(r.tf for r in rows)
+        alone = ALONE if notices[notice] in HEADERS else similar
+        norm = math.sqrt(sum((r.tf * weight[r.word]) ** 2 for r in rows))
+        share = {r.word: r.tf * weight[r.word] / norm for r in rows}
         left = 1.0  # squared share of the words not yet passed; without the words so far, no more than its root can be reached
-        for word, v in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
+        for r in sorted(rows, key=lambda r: (counts.get(r.word, 0) / share[r.word] ** 2, -share[r.word], r.word)):
             if left >= similar**2 * (1 - 1e-9):
-                needed.add(word)
-            left -= (v / norm) ** 2
-            entries.append(f"({notice}, '{name}', '{word}', {v / norm!r}D)")
-    table = files.sparkSession.sql(f"SELECT * FROM VALUES {', '.join(entries)} AS t(notice, license, word, share)")
-    weights = files.sparkSession.sql("SELECT * FROM VALUES " + ", ".join(f"('{w}', {v!r}D)" for w, v in weight.items()) + " AS t(word, idf)")
+                needed.add(r.word)
+                if size <= RUN:
+                    anchors.add((r.word, r.at, size))
+            left -= share[r.word] ** 2
+            entries.append(f"{notice},{name},{int(size >= LONG)},{alone},{r.word},{share[r.word]!r}")
+    table = values(entries, "notice int, license string, long int, alone double, word string, share double")
+    weights = values([f"{w},{v!r}" for w, v in weight.items()], "word string, idf double")
 
     heavy = F.split(F.lit(" ".join(sorted(needed))), " ")
-    able = read.where(F.arrays_overlap(words_of(F.col("text")), heavy))
-    units = able.select("path", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("line", "unit")).withColumn("words", words_of(F.col("unit")))
-    units = units.where(F.arrays_overlap("words", heavy))
-    terms = units.select("path", "line", F.explode("words").alias("word")).groupBy("path", "line", "word").agg(F.count("*").alias("tf"))
+    able = save(read.where(F.arrays_overlap(words, heavy)).withColumn("file", F.monotonically_increasing_id()), "licensed")
+    # A run begins where the notice would if the telling word stood at its place.
+    places = values([f"{w},{at},{size}" for w, at, size in sorted(anchors)], "word string, before int, size int")
+    hits = able.select("file", F.posexplode(words).alias("at", "word")).join(F.broadcast(places), "word")
+    runs = hits.groupBy("file").agg(F.collect_set(F.struct(F.greatest(F.col("at") - F.col("before"), F.lit(0)).alias("start"), "size")).alias("runs"))
+    parts = F.concat(F.array(words), F.transform(F.split("text", "\n"), words_of), F.transform(F.coalesce("runs", F.array()), lambda r: F.slice(words, r["start"] + 1, r["size"])))
+    units = able.join(runs, "file", "left").select("path", "file", F.posexplode(parts).alias("part", "words")).where(F.arrays_overlap("words", heavy))
+    terms = units.select("path", "file", "part", F.explode("words").alias("word")).groupBy("path", "file", "part", "word").agg(F.count("*").alias("tf"))
     weighed = terms.join(F.broadcast(weights), "word", "left").withColumn("w", F.col("tf") * F.coalesce("idf", F.lit(unknown)))
-    matched = F.broadcast(table.groupBy("word").agg(F.collect_list(F.struct("notice", "license", "share")).alias("notices")))
-    norms = weighed.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    matched = F.broadcast(table.groupBy("word").agg(F.collect_list(F.struct("notice", "license", "long", "alone", "share")).alias("notices")))
+    norms = weighed.groupBy("file", "part").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     dots = (
-        weighed.join(matched, "word").select("path", "line", "w", F.inline("notices"))
-        .groupBy("path", "line", "notice", "license").agg(F.sum(F.col("w") * F.col("share")).alias("dot"))
+        weighed.join(matched, "word").select("path", "file", "part", "w", F.inline("notices"))
+        .groupBy("path", "file", "part", "notice", "license", "long", "alone").agg(F.sum(F.col("w") * F.col("share")).alias("dot"))
     )
-    scored = dots.join(norms, ["path", "line"]).withColumn("similarity", F.col("dot") / F.col("norm")).where(F.col("similarity") >= similar)
-    best = F.min_by(F.struct("license", "similarity"), F.struct(-F.round("similarity", 9), F.col("license")))
-    return scored.groupBy("path").agg(best.alias("best"), F.max(F.col("line") == 0).alias("whole")).select("path", "best.license", "best.similarity", "whole")
+    scored = dots.join(norms, ["file", "part"]).withColumn("similarity", F.col("dot") / F.col("norm")).where(F.col("similarity") >= similar)
+    scored = scored.select("path", "license", "similarity", F.col("long").alias("rank"), ((F.col("part") == 0) & (F.col("similarity") >= F.col("alone"))).alias("whole"))
+    scored = scored.unionByName(tagged(read).select("path", "license", F.lit(1.0).alias("similarity"), F.lit(2).alias("rank"), "whole"))
+    best = F.min_by(F.struct("license", "similarity"), F.struct(-F.col("rank"), -F.round("similarity", 9), F.col("license")))
+    return scored.groupBy("path").agg(best.alias("best"), F.max("whole").alias("whole")).select("path", "best.license", "best.similarity", "whole")
 
 
-def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, similar: float = SIMILAR) -> DataFrame:
+def scan_licenses(files: DataFrame, notices: list[tuple[str, str]] | None = None, similar: float = SIMILAR) -> DataFrame:
     """Licence of every file: its own notice's, or that of the nearest directory above with a licence file.
 
     ``files`` has path, with ``/`` between directories, and text. Returns path,

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -194,6 +195,27 @@ def test_licenses_of_directories(spark):
     assert got == {"a/LICENSE": ("MIT", "notice", None), "a/b/c.txt": ("MIT", "directory", "a"), "d.txt": (None, "none", None), "a/e.txt": ("Apache-2.0", "notice", None)}
 
 
+def test_full_texts_headers_and_tags_of_licenses(spark):
+    text = lambda name: (licenses.TEXTS / f"{name}.txt").read_text()
+    wrap = lambda t, mark: "\n".join(mark + line for line in textwrap.wrap(t, 70))
+    gnu = licenses.GNU_HEADER.format("General Public License", "3")
+    files = {
+        "m/LICENSE": (text("MIT").replace("Copyright (c)", "Copyright (c) 2019 Some Body"), "MIT"),
+        "m/src/a.py": ("x = 1", "MIT"),
+        "b/LICENSE": (wrap(text("BSD-2-Clause"), ""), "BSD-2-Clause"),
+        "c/LICENSE": (text("BSD-3-Clause"), "BSD-3-Clause"),
+        "g/COPYING": (text("GPL-3.0"), "GPL-3.0"),
+        "g/a.c": ("int a;", "GPL-3.0"),
+        "s/a.c": ("/* A tool. Copyright 2020 Some Body\n" + wrap(gnu, " * ") + "\n */\n" + "\n".join(f"int value{i} = {i};" for i in range(20)), "GPL-3.0"),
+        "s/b.c": ("/* SPDX-License-Identifier: (ISC OR Apache-2.0) */\nint b;", "(ISC OR Apache-2.0)"),
+        "s/c.c": ("// SPDX-License-Identifier: MIT\nint c;", "MIT"),
+        "s/d.txt": ("We wrote this long ago for our friends and nobody else. Released under the MIT License. Please write to us.", "MIT"),
+        "s/e.txt": ("The program was free for all work of the public.", None),
+    }
+    table = spark.createDataFrame([(path, t) for path, (t, _) in files.items()], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(table).collect()} == {path: name for path, (_, name) in files.items()}
+
+
 def test_fingerprints(docs, texts):
     order = sorted(texts, reverse=True)
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect()}
