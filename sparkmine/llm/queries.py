@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import bpe, decontaminate, fingerprints, licenses, near_dedup, phrase_dedup, quality, sharding, suffix_dedup, url_rules
+from sparkmine.llm import alignment, bpe, decontaminate, fingerprints, licenses, near_dedup, nearest, phrase_dedup, quality, sharding, suffix_dedup, url_rules
 from sparkmine.llm.common import table
 
 #: Score from which a document counts as good.
@@ -14,6 +14,9 @@ GOOD = 0.3
 #: Vocabulary of the corpus: byte-level BPE for many languages.
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
+#: Two tokenizers to align: a byte-level BPE and a sentencepiece model.
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 #: Rules for crawled pages: verdict, host, path.
 URL_RULES = [
     ("allow", "com", "/"),
@@ -112,3 +115,17 @@ def url_verdicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judges the URL of every page by the longest rule that fits."""
     rules = spark.sql("SELECT * FROM VALUES " + ", ".join(str(rule) for rule in URL_RULES) + " AS t(verdict, host, path)")
     return url_rules.judge_urls(table(spark, data_dir, "pages"), rules)
+
+
+def nearest_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors for every fiftieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def aligned_tokens_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aligns the tokens of two tokenizers in every document and weighs the links by how usual they are."""
+    vocabularies = alignment.read_vocabularies(*(bpe.rank_file(name) for name in ALIGNED))
+    found = alignment.align(table(spark, data_dir, "documents"), vocabularies)
+    digest = F.when(F.col("n_a") > 0, hex_digest(F.col("groups"))).otherwise("")
+    return alignment.with_pair_counts(found.withColumn("groups_sha256", digest).drop("groups"), vocabularies)
