@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 import sparkmine
-from sparkmine.llm.common import save
+from sparkmine.llm.common import let, save
 from sparkmine.session import ship_by_value
 
 #: Vectors in a tree.
@@ -106,10 +106,10 @@ def unit(vector: Column) -> Column:
     """The vector at length one, in double precision; null if it has no direction."""
     vector = vector.cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
+    length = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x))
+    divided = lambda v, by: let(by, lambda size: F.transform(v, lambda x: x / size))
     # By the largest component first, so that no square leaves the range of numbers.
-    largest = F.array_max(F.transform(vector, F.abs))
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest)))
-    return F.when(usable, F.transform(vector, lambda x: x / largest / length))
+    return F.when(usable, let(divided(vector, F.array_max(F.transform(vector, F.abs))), lambda v: divided(v, length(v))))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float = FACTOR) -> DataFrame:
@@ -122,7 +122,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, factor: float =
     or not finite. Vectors are compared with those of as many dimensions.
     Repeated rows count once.
     """
-    usable = lambda rows: rows.select("vec_id", unit(F.col("embedding")).alias("unit")).where("vec_id IS NOT NULL AND unit IS NOT NULL")
+    scaled = lambda rows: save(rows.select("vec_id", unit(F.col("embedding")).alias("unit")), "units")
+    usable = lambda rows: scaled(rows).where("vec_id IS NOT NULL AND unit IS NOT NULL")
     # Of rows with one vector only the first k, and one for the query itself, can be among the nearest.
     place = F.dense_rank().over(Window.partitionBy("unit").orderBy("vec_id"))
     points = usable(vectors).withColumn("place", place).where(F.col("place") <= k + 1)
