@@ -29,6 +29,9 @@ from sparkmine.session import ship_by_value
 #: What sentencepiece writes for a space.
 SPACE = "▁"
 
+#: Bytes of text that are aligned at a time, and characters of words whose ids are remembered: each byte takes a few hundred in memory.
+BLOCK_BYTES, KNOWN_CHARS = 300_000, 1_000_000
+
 #: Pairs of ids with their counts, 32 bytes each, that every task may hold at once.
 PAIRS_AT_ONCE = 1_000_000
 
@@ -102,7 +105,7 @@ class Aligner:
     def __init__(self, vocabularies: Vocabularies, twins: np.ndarray):
         tokenizer = Tokenizer.from_str(vocabularies.a_json)
         tokenizer.encode_special_tokens = True
-        self.a, self.b, self.twins = WordEncoder(tokenizer), SentencePieceProcessor(model_proto=vocabularies.b_model), twins
+        self.a, self.b, self.twins = WordEncoder(tokenizer, KNOWN_CHARS), SentencePieceProcessor(model_proto=vocabularies.b_model), twins
         self.tokens = [pa.array(t, pa.large_binary()) for t in (vocabularies.a_bytes, vocabularies.b_bytes)]
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (vocabularies.a_bytes, vocabularies.b_bytes)]
         # An id as it is written: within its side of a group, at the start of it, and, for A, at the start of a text.
@@ -189,12 +192,16 @@ def align(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
     the same bytes: a, times) and other (all other linked pairs: a, b, times). A text has no tokens if it is null or empty or if a tokenizer
     changes it. Other columns of ``docs`` are not kept.
     """
-    twins = vocabularies.twins()
+    # A worker keeps broadcast values from task to task, and with them the aligner, which takes long to make.
+    kept = docs.sparkSession.sparkContext.broadcast({"parts": (vars(vocabularies), vocabularies.twins())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(vocabularies, twins)
+        if "aligner" not in kept.value:
+            parts, twins = kept.value.pop("parts")
+            kept.value["aligner"] = Aligner(Vocabularies(**parts), twins)
+        aligner = kept.value["aligner"]
         for batch in batches:
-            for begin, texts in text_blocks(batch.column("text")):
+            for begin, texts in text_blocks(batch.column("text"), BLOCK_BYTES):
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(begin, len(texts))} | aligner.align(texts))
 
     ship_by_value(sparkmine)

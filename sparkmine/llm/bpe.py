@@ -91,8 +91,8 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, known_chars: int = KNOWN_CHARS):
+        self.tokenizer, self.known_chars = tokenizer, known_chars
         self.forget()
 
     def forget(self) -> None:
@@ -102,7 +102,7 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> pa.Array:
         words = [re.findall(WORD, text) for text in texts]
-        if self.chars > KNOWN_CHARS:
+        if self.chars > self.known_chars:
             self.forget()
         new = list(set().union(*words) - self.known.keys())
         self.chars += sum(map(len, new))

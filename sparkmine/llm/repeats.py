@@ -93,13 +93,13 @@ def stretches(codes: np.ndarray, sizes: np.ndarray, window: int, gram: int) -> t
     return texts[new], places[new], end - new, anchors[new].astype(np.int64), moved[end - 1] > moved[new]
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts of a batch as bytes, in blocks, with the place of each block."""
+def text_blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts of a batch as bytes, in blocks of about ``most`` bytes, with the place of each block."""
     block, begin, size = [], 0, 0
     for i, text in enumerate(column.cast(pa.large_binary()).to_pylist()):
         block.append(text or b"")
         size += len(block[-1])
-        if size >= BLOCK_BYTES:
+        if size >= most:
             yield begin, block
             block, begin, size = [], i + 1, 0
     if block:
