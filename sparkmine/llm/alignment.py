@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from sparkmine.session import ship_by_value
 #: What sentencepiece writes for a space.
 SPACE = "▁"
 
-#: Bytes of text that are aligned at a time, and characters of words whose ids are remembered: each byte takes a few hundred in memory.
-BLOCK_BYTES, KNOWN_CHARS = 300_000, 1_000_000
+#: Bytes of text that are aligned at a time; each takes a few hundred in memory.
+BLOCK_BYTES = 300_000
 
 #: Pairs of ids with their counts, 32 bytes each, that every task may hold at once.
 PAIRS_AT_ONCE = 1_000_000
@@ -105,7 +106,7 @@ class Aligner:
     def __init__(self, vocabularies: Vocabularies, twins: np.ndarray):
         tokenizer = Tokenizer.from_str(vocabularies.a_json)
         tokenizer.encode_special_tokens = True
-        self.a, self.b, self.twins = WordEncoder(tokenizer, KNOWN_CHARS), SentencePieceProcessor(model_proto=vocabularies.b_model), twins
+        self.a, self.b, self.twins = WordEncoder(tokenizer), SentencePieceProcessor(model_proto=vocabularies.b_model), twins
         self.tokens = [pa.array(t, pa.large_binary()) for t in (vocabularies.a_bytes, vocabularies.b_bytes)]
         self.sizes = [np.array([len(t) for t in tokens]) for tokens in (vocabularies.a_bytes, vocabularies.b_bytes)]
         # An id as it is written: within its side of a group, at the start of it, and, for A, at the start of a text.
@@ -118,7 +119,7 @@ class Aligner:
         a = self.a([f" {t}" if t else "" for t in plain])
         b = self.b.encode(plain, num_threads=1)
         counts = np.array([len(ids) for ids in b], np.int64)
-        sides = Side.of(a.flatten().to_numpy(), a.value_lengths().to_numpy().astype(np.int64), self.sizes[0]), Side.of(np.fromiter((i for ids in b for i in ids), np.int64, counts.sum()), counts, self.sizes[1])
+        sides = Side.of(a.flatten().to_numpy(), a.value_lengths().to_numpy().astype(np.int64), self.sizes[0]), Side.of(np.fromiter(chain.from_iterable(b), np.int64, counts.sum()), counts, self.sizes[1])
         spaced = [b" " + t if t else t for t in texts]
         right = same_bytes(sides[0], self.tokens[0], spaced) & same_bytes(sides[1], self.tokens[1], spaced)
         if not right.all():
