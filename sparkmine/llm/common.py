@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.session import checkpoint_root
+from sparkmine.session import checkpoint_root, remove_own_folder
 
 #: Rows of narrow columns (a few dozen bytes each) that every task may hold at once.
 BROADCAST_ROWS = 200_000
@@ -25,9 +27,26 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Marks a saved table for broadcast if it has at most ``rows`` rows; beyond that it is shuffled."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+@contextmanager
+def passing(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``save``, for a table that is deleted again after the ``with`` block."""
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_own_folder(df.sparkSession, path)
+
+
+def spread_if_small(df: DataFrame, rows: int = BROADCAST_ROWS, lists: str | None = None) -> DataFrame:
+    """Marks a saved table for broadcast if it has at most ``rows`` rows; beyond that it is shuffled.
+
+    With ``lists``, the elements of that array column count instead of the rows.
+    """
+    few = df.limit(rows + 1).count() <= rows
+    if few and lists:
+        few = (df.agg(F.sum(F.size(lists))).first()[0] or 0) <= rows
+    return F.broadcast(df) if few else df
 
 
 def lower_ascii(text: Column) -> Column:

@@ -24,8 +24,8 @@ from sparkmine.session import ship_by_value
 
 PHRASE = 13
 
-#: Words that are hashed to choose anchors.
-GRAM = 4
+#: Words that are hashed to choose anchors. Runs of so many seldom recur unless the whole phrase does.
+GRAM = 8
 
 #: White space between words; any other character belongs to one.
 SPACE = r"[\x20\x09-\x0D]+"
@@ -85,7 +85,7 @@ def earlier_passages(docs: DataFrame, length: int = PHRASE) -> DataFrame:
     marked = read.join(copied.drop("rows"), ["hash", "n_bytes"], "left")
 
     texts = marked.where(f"n_bytes >= {2 * length - 1} AND (first IS NULL OR doc = first)").select("doc", "text")
-    found = save(repeats.anchored(texts, word_codes, length, GRAM), "anchors")
+    found = repeats.anchored(texts, word_codes, length, min(GRAM, length))
     again = repeats.recurring(found, within=False)
 
     def pieces(text: bytes, cuts: list[tuple[int, int]]) -> list[bytes]:
@@ -101,7 +101,7 @@ def earlier_passages(docs: DataFrame, length: int = PHRASE) -> DataFrame:
     usual = repeats.in_shards(repeats.cut_out(texts, again.where("NOT crowded"), pieces, "binary"), size, lambda rows: compare(length, rows))
     crowded = again.where("crowded")
     spans = usual if crowded.isEmpty() else usual.unionByName(repeats.by_hash(repeats.cut_out(texts, crowded, hashes, "array<bigint>"), length, earlier=True))
-    spans = spread_if_small(save(repeats.merged(spans), "spans"), repeats.DOCUMENTS_AT_ONCE)
+    spans = spread_if_small(save(repeats.merged(spans), "spans"), repeats.STRETCHES_AT_ONCE, "spans")
 
     words = F.array_remove(F.split("text", SPACE), "")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.size("words").cast("long").alias("end")))

@@ -118,5 +118,7 @@ def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
     """
     values = statistics(F.col("text"))
     row = F.struct(*(c for c in docs.columns if c != "score")).alias("row")
-    measured = docs.select(row, *(v.alias(n) for n, v in values.items()))
+    # A filter on the score must not pass below the statistics: they would be computed anew in each of its rules. Row numbers hold it up.
+    measured = docs.select(row, *(v.alias(n) for n, v in values.items()), F.monotonically_increasing_id().alias("number"))
+    measured = measured.where("number >= 0")
     return measured.select("row.*", model.score({n: F.col(n) for n in values}).alias("score"))

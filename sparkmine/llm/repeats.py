@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import sparkmine
-from sparkmine.llm.common import save, spread_if_small
+from sparkmine.llm.common import passing, save, spread_if_small
 from sparkmine.session import ship_by_value
 
 #: Stretches that one anchor may bring into a shard; anchors with more are compared by window hashes.
@@ -28,8 +28,8 @@ SHARD_STRETCHES = 20_000
 #: Bytes of stretches in a shard, about.
 SHARD_BYTES = 2_000_000
 
-#: Documents with recurring stretches or with spans, of some hundred bytes each, that every task may hold at once.
-DOCUMENTS_AT_ONCE = 100_000
+#: Recurring stretches or spans, of some dozen bytes each, that every task may hold at once.
+STRETCHES_AT_ONCE = 500_000
 
 #: Bytes of text whose hashes a task holds at a time.
 BLOCK_BYTES = 1_000_000
@@ -130,9 +130,10 @@ def recurring(found: DataFrame, within: bool) -> DataFrame:
     """
     place = F.struct("doc", "start") if within else F.col("doc")
     again = F.min(place) < F.max(place)
-    stats = found.groupBy("anchor").agg((again | F.max("twice") if within else again).alias("again"), F.count("*").alias("times"))
-    again = stats.where("again").select("anchor", (F.col("times") > SHARD_STRETCHES).alias("crowded"))
-    return save(found.select("doc", "start", "n", "anchor").join(again, "anchor"), "recurring")
+    with passing(found, "anchors") as found:
+        stats = found.groupBy("anchor").agg((again | F.max("twice") if within else again).alias("again"), F.count("*").alias("times"))
+        again = stats.where("again").select("anchor", (F.col("times") > SHARD_STRETCHES).alias("crowded"))
+        return save(found.select("doc", "start", "n", "anchor").join(again, "anchor"), "recurring")
 
 
 def cut_out(texts: DataFrame, rows: DataFrame, cut: Callable[[bytes, list[tuple[int, int]]], list], kind: str) -> DataFrame:
@@ -140,7 +141,7 @@ def cut_out(texts: DataFrame, rows: DataFrame, cut: Callable[[bytes, list[tuple[
 
     ``cut`` takes a text and the (start, n) of its stretches and gives a content for each.
     """
-    listed = spread_if_small(save(rows.groupBy("doc").agg(F.collect_set(F.struct("start", "n", "anchor")).alias("found")), "stretches"), DOCUMENTS_AT_ONCE)
+    listed = spread_if_small(save(rows.groupBy("doc").agg(F.collect_set(F.struct("start", "n", "anchor")).alias("found")), "stretches"), STRETCHES_AT_ONCE, "found")
     arrow = {"binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}[kind]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

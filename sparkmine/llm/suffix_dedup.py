@@ -31,7 +31,7 @@ LENGTH = 400
 GRAM = 32
 
 #: Words that are hashed to choose anchors of passages.
-WORD_GRAM = 4
+WORD_GRAM = 8
 
 #: Bytes of a word's code.
 CODE = 4
@@ -172,7 +172,7 @@ def compare_words(length: int, rows: list[tuple[int, int, int, int, bytes]]) ->
 
 def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     """Spans (doc, begin, end) of strings of ``length`` bytes that start at several places."""
-    found = save(repeats.anchored(texts, lambda t: np.frombuffer(t, np.uint8), length, GRAM), "anchors")
+    found = repeats.anchored(texts, lambda t: np.frombuffer(t, np.uint8), length, GRAM)
     again = repeats.recurring(found, within=True)
     pieces = lambda text, cuts: [text[start : start + n + length - 1] for start, n in cuts]
     hashes = lambda text, cuts: [run_hashes(np.frombuffer(text, np.uint8)[start : start + n + length - 1], length).astype(np.int64) for start, n in cuts]
@@ -181,7 +181,7 @@ def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
 
 def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     """Spans (doc, begin, end), in bytes, of passages of ``length`` words that start at several places, whatever space is between the words."""
-    found = save(repeats.anchored(texts, word_codes, length, WORD_GRAM), "word-anchors")
+    found = repeats.anchored(texts, word_codes, length, min(WORD_GRAM, length))
     again = repeats.recurring(found, within=True)
 
     def pieces(text: bytes, cuts: list[tuple[int, int]]) -> list[bytes]:
@@ -202,7 +202,7 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
                 rows += [(doc, words[s["begin"]][0], words[s["end"] - 1][1]) for s in found]
             yield pa.RecordBatch.from_pydict({name: pa.array([r[i] for r in rows], pa.int64()) for i, name in enumerate(("doc", "begin", "end"))})
 
-    return texts.join(spread_if_small(spans, repeats.DOCUMENTS_AT_ONCE), "doc").select("doc", "text", "spans").mapInArrow(run, "doc bigint, begin bigint, end bigint")
+    return texts.join(spread_if_small(spans, repeats.STRETCHES_AT_ONCE, "spans"), "doc").select("doc", "text", "spans").mapInArrow(run, "doc bigint, begin bigint, end bigint")
 
 
 def _compared(texts: DataFrame, again: DataFrame, length: int, pieces: Callable, hashes: Callable, unit: int, within_shard: Callable) -> DataFrame:
@@ -238,7 +238,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, others: Sequence[str]
     spans = repeated_strings(texts, length)
     if words:
         spans = spans.unionByName(repeated_passages(texts, words))
-    spans = spread_if_small(save(repeats.merged(spans), "spans"), repeats.DOCUMENTS_AT_ONCE)
+    spans = spread_if_small(save(repeats.merged(spans), "spans"), repeats.STRETCHES_AT_ONCE, "spans")
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("n_bytes").cast("long").alias("end")))
     none = F.array().cast("array<struct<begin: bigint, end: bigint>>")
