@@ -17,29 +17,48 @@ from sparkmine.llm.queries import GOOD, RANKS
 PASSAGE = 51
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and rest, which holds all other columns, so that none of them meets a name that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("rest"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col("rest")[c].alias(c) for c in docs.columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that the quality rules, learnt from the labels, reject."""
+    """Drops the documents that the quality rules, learnt from the labels, reject.
+
+    Null and empty texts are scored like any other; repeated rows stay or go together.
+    """
     model = quality.fit(docs, table(spark, data_dir, "labels"))
-    return quality.score_quality(docs, model).where(F.col("score") >= GOOD).select(*docs.columns)
+    return unpacked(quality.score_quality(packed(docs), model).where(F.col("score") >= GOOD), docs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near-duplicates."""
-    return near_dedup.near_duplicates(docs).where("first").select(*docs.columns)
+    """Keeps the first document of every group of near-duplicates, and one row of a repeated document.
+
+    Texts that are null or have no words are no duplicates.
+    """
+    return unpacked(near_dedup.near_duplicates(packed(docs)).where("first"), docs)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages of over 50 words, and strings of 400 bytes, that stand at several places out of the texts."""
-    return suffix_dedup.without_repeats(docs, words=PASSAGE)
+    """Cuts passages of over 50 words, and strings of 400 bytes, that stand at several places out of the texts.
+
+    Every document stays, if only with an empty text; null texts stay null.
+    """
+    return unpacked(suffix_dedup.without_repeats(packed(docs), words=PASSAGE), docs)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that hold a passage of a benchmark item."""
+    """Drops the documents that hold a passage of a benchmark item. Null and empty texts hold none."""
     return decontaminate.without_items(docs, table(spark, data_dir, "benchmark"))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, the token ids of the text, and the text as the ids give it back."""
+    """doc_id, the token ids of the text, and the text as the ids give it back. Null texts become empty."""
     ranks = bpe.read_ranks(bpe.rank_file(RANKS))
     decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("bytes").cast("string").alias("text"))
