@@ -15,14 +15,18 @@ data volume. That is what makes the explicit broadcasts below safe.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Sequence, Union
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+import sparkmine
 from sparkmine.functions.itemsets import array_pairs, pair_bucket
-from sparkmine.session import cut_lineage, scratch_path
+from sparkmine.operators.rules import containing
+from sparkmine.session import cut_lineage, scratch_path, ship_by_value
 from sparkmine.session import materialize as materialize_df
 
 Threshold = Union[int, float, Column, DataFrame]
@@ -327,38 +331,10 @@ def frequent_itemsets(baskets: DataFrame, threshold: Threshold, group_cols: Sequ
     return out
 
 
-def prefix_closure(itemsets: DataFrame) -> DataFrame:
-    """Every non-empty prefix of each sorted itemset, once: ``itemset``."""
-    sizes = itemsets.select("itemset", F.explode(F.sequence(F.lit(1), F.size("itemset"))).alias("k"))
-    return sizes.select(F.slice("itemset", 1, F.col("k")).alias("itemset")).distinct()
-
-
-def itemset_support(baskets: DataFrame, candidates: DataFrame, materialize: bool = True) -> DataFrame:
-    """Baskets containing every item of each candidate: ``itemset, support`` (0 if none).
-
-    Containment is counted by growing occurrences along candidate prefixes, so
-    a basket only ever expands sets that lead to some candidate. Candidates
-    are sorted, distinct arrays of any sizes.
-    """
-    cands = candidates.select(F.array_sort(F.array_distinct("itemset")).alias("itemset")).distinct()
-    prefixes = prefix_closure(cands).withColumn("k", F.size("itemset"))
-    if materialize:
-        prefixes = cut_lineage(prefixes)
-    max_k = prefixes.agg(F.max("k")).first()[0]
-    if max_k is None:
-        return cands.withColumn("support", F.lit(0).cast("bigint"))
-    occ = _occurrences_level1(baskets, ()).join(
-        prefixes.where(F.col("k") == 1).select("itemset"), "itemset", "left_semi"
-    )
-    counts = [_count_sets(occ, ())]
-    for k in range(2, max_k + 1):
-        occ = _extend(occ, ()).join(prefixes.where(F.col("k") == k).select("itemset"), "itemset", "left_semi")
-        if materialize:
-            occ = cut_lineage(occ.select("basket_id", "itemset", "tail"))
-        counts.append(_count_sets(occ, ()))
-    observed = counts[0]
-    for c in counts[1:]:
-        observed = observed.unionByName(c)
+def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Baskets containing every item of each candidate: ``itemset, support`` (0 if none)."""
+    cands = cut_lineage(candidates.select(F.array_sort(F.array_distinct("itemset")).alias("itemset")).distinct())
+    observed = containing(baskets, cands).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
     return cands.join(observed, "itemset", "left").select(
         "itemset", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
     )
@@ -445,6 +421,41 @@ def son_local_candidates(baskets: DataFrame, fraction: float, chunk_col: str = "
     return result
 
 
+def frequent_sets_of(baskets: Iterable[Sequence[int]], least: int) -> Iterator[list[int]]:
+    """Every item set in at least ``least`` of a few baskets, ascending.
+
+    The baskets of an item are the bits of one number, so those of a larger set
+    are found by a bitwise and. Sets are grown depth first.
+    """
+    found: dict[int, int] = {}
+    for place, items in enumerate(baskets):
+        for item in items:
+            found[item] = found.get(item, 0) | 1 << place
+
+    def grow(chosen: list[int], later: list[tuple[int, int]]) -> Iterator[list[int]]:
+        for i, (item, held) in enumerate(later, 1):
+            yield [*chosen, item]
+            both = [(other, held & bits) for other, bits in later[i:]]
+            yield from grow([*chosen, item], [pair for pair in both if pair[1].bit_count() >= least])
+
+    yield from grow([], sorted(pair for pair in found.items() if pair[1].bit_count() >= least))
+
+
+def local_itemsets(baskets: DataFrame, fraction: float, chunk_col: str = "chunk") -> DataFrame:
+    """Item sets in at least ``fraction`` of some chunk's baskets: ``itemset``, each once.
+
+    Every chunk is dealt to one task, which holds its baskets and no others; all
+    chunks are mined by one job. A chunk must fit a task.
+    """
+
+    def mine(chunk: pa.Table) -> pa.Table:
+        least = max(1, math.ceil(fraction * len(chunk) - 1e-9))
+        return pa.table({"itemset": pa.array(frequent_sets_of(chunk.column("items").to_pylist(), least), pa.list_(pa.int64()))})
+
+    ship_by_value(sparkmine)
+    return baskets.select(chunk_col, "items").groupBy(chunk_col).applyInArrow(mine, "itemset array<bigint>").distinct()
+
+
 def son_itemsets(baskets: DataFrame, fraction: float, chunks: int) -> DataFrame:
     """Savasere, Omiecinski and Navathe: local candidates, then one global count.
 
@@ -452,9 +463,9 @@ def son_itemsets(baskets: DataFrame, fraction: float, chunks: int) -> DataFrame:
     chunking, because every globally frequent itemset is locally frequent in
     some chunk.
     """
+    baskets = cut_lineage(baskets)
     chunked = baskets.withColumn("chunk", F.pmod(F.xxhash64("basket_id"), F.lit(chunks)))
-    candidates = son_local_candidates(chunked, fraction)
-    counted = itemset_support(baskets, candidates)
+    counted = itemset_support(baskets, local_itemsets(chunked, fraction))
     threshold = relative_threshold(baskets, fraction, rounding="exact")
     return counted.where(F.col("support") >= threshold)
 

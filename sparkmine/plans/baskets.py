@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from sparkmine.functions.text import utc_month
 from sparkmine.operators import itemsets as its
 from sparkmine.operators import sketches
-from sparkmine.session import scratch_path, table
+from sparkmine.operators.rules import association_rules, suggestions
+from sparkmine.operators.sequences import frequent_sequences, repurchases
+from sparkmine.session import cut_lineage, scratch_path, table
 from sparkmine.sinks.text import metric_text, write_candidates, write_itemsets
 from sparkmine.sources.baskets import (
     basket_quarantine,
     baskets_from_purchases,
     parse_basket_lines,
 )
+from sparkmine.sources.lines import read_text_lines
 
 HASH_A = 31
 HASH_B = 17
@@ -27,7 +30,10 @@ N_BUCKETS = 100003
 PAIR_FRACTION = 0.01
 ITEMSET_FRACTION = 0.005
 STORE_FRACTION = 0.02
+RULE_CONFIDENCE = 0.5
+SEQUENCE_FRACTION = 0.05
 SON_CHUNKS = 8
+CHUNK_BASKETS = 20_000  # that one task mines
 
 
 def purchase_baskets(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -148,6 +154,43 @@ def sampled_frequent_itemsets_query(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+# Rules and histories ----------------------------------------------------------------------------
+
+
+def _buying_rules(baskets: DataFrame) -> DataFrame:
+    total = baskets.count()
+    sets = cut_lineage(its.son_itemsets(baskets, ITEMSET_FRACTION, total // CHUNK_BASKETS + 1))
+    return association_rules(sets, total, RULE_CONFIDENCE)
+
+
+def association_rules_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product is likely in a basket that holds certain others."""
+    return _buying_rules(cut_lineage(purchase_baskets(spark, data_dir)))
+
+
+def basket_suggestions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that the buying rules expect in a basket but that it lacks."""
+    baskets = cut_lineage(purchase_baskets(spark, data_dir))
+    return suggestions(baskets, cut_lineage(_buying_rules(baskets)))
+
+
+def customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``customer_id, bought_at, basket_id, items`` of all baskets with an item and a known card holder."""
+    baskets = purchase_baskets(spark, data_dir, carry=("bought_at",)).where(F.size("items") > 0)
+    cards = table(spark, data_dir, "card_scans").where(F.col("customer_id").isNotNull())
+    return baskets.join(cards, "basket_id").select("customer_id", "bought_at", "basket_id", "items")
+
+
+def customer_sequences_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What at least five percent of card customers buy one after the other."""
+    return frequent_sequences(cut_lineage(customer_histories(spark, data_dir)), SEQUENCE_FRACTION)
+
+
+def repurchase_intervals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers buy each product again, and after how many days."""
+    return repurchases(customer_histories(spark, data_dir))
+
+
 # Raw basket lines ---------------------------------------------------------------------------
 
 
@@ -192,6 +235,14 @@ def pcy_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return pcy_job(spark, table(spark, data_dir, "basket_lines"), out)["frequent_sets"]
 
 
+def pcy_job_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the two files that :func:`pcy_job` writes, in file order: ``file, line_no, line``."""
+    out = scratch_path(spark, "pcy_job")
+    pcy_job(spark, table(spark, data_dir, "basket_lines"), out)
+    read = read_text_lines(spark, {"candidates.txt": f"{out}/candidates", "frequentset.txt": f"{out}/frequentset"})
+    return read.select(F.col("input").alias("file"), F.col("read_no").alias("line_no"), "line")
+
+
 def pcy_positional_query(spark: SparkSession, data_dir: str) -> DataFrame:
     baskets = parse_basket_lines(table(spark, data_dir, "basket_lines"), keep_order=True)
     s = its.relative_threshold(baskets, PAIR_FRACTION, rounding="ceil")
@@ -199,7 +250,7 @@ def pcy_positional_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def son_job(spark: SparkSession, lines: DataFrame, out_dir: str, fraction: float = ITEMSET_FRACTION,
-            chunk_rows: int = 20000) -> DataFrame:
+            chunk_rows: int = CHUNK_BASKETS) -> DataFrame:
     """SON over raw basket lines; writes the itemset file and returns ``itemset, support``.
 
     The chunk count grows with the input so that every chunk holds about
@@ -339,3 +390,43 @@ FROM classified WHERE reason IS NULL"""
 
 BASKET_QUARANTINE_SQL = f"""WITH {BASKET_LINE_TOKENS_CTE}
 SELECT line_id, file_name, reason, line FROM classified WHERE reason IS NOT NULL"""
+
+REPURCHASE_INTERVALS_SQL = """
+WITH baskets AS (
+  SELECT basket_id, any_value(bought_at) AS bought_at, any_value(items) AS items FROM purchases WHERE items IS NOT NULL GROUP BY basket_id
+),
+times AS (
+  SELECT DISTINCT c.customer_id, unnest(list_filter(b.items, lambda x: x IS NOT NULL)) AS item, b.bought_at
+  FROM baskets b JOIN card_scans c ON c.basket_id = b.basket_id AND c.customer_id IS NOT NULL
+),
+steps AS (
+  SELECT customer_id, item, epoch_us(bought_at) - lag(epoch_us(bought_at)) OVER (PARTITION BY customer_id, item ORDER BY bought_at) AS us FROM times
+)
+SELECT item, count(DISTINCT customer_id) AS n_customers, count(DISTINCT customer_id) FILTER (us IS NOT NULL) AS n_repeat,
+       count(us) AS n_intervals, median(us / 86400e6) AS median_days
+FROM steps GROUP BY item"""
+
+PCY_JOB_FILES_SQL = f"""WITH {BASKET_LINE_TOKENS_CTE},
+occurrences AS (
+  SELECT line_id AS basket_id, unnest(list_distinct(list_transform(toks, lambda t: CAST(t AS BIGINT)))) AS item FROM classified WHERE reason IS NULL
+),
+threshold AS (SELECT ceil(0.01 * count(*)) AS s FROM classified WHERE reason IS NULL),
+frequent_item AS (SELECT item FROM occurrences GROUP BY item HAVING count(*) >= (SELECT s FROM threshold)),
+pair_support AS (
+  SELECT a.item AS item_a, b.item AS item_b, count(*) AS support
+  FROM occurrences a JOIN occurrences b ON a.basket_id = b.basket_id AND a.item < b.item GROUP BY ALL
+),
+buckets AS (
+  SELECT ((31 * item_a + 17 * item_b) % 100003 + 100003) % 100003 AS bucket FROM pair_support GROUP BY ALL HAVING sum(support) >= (SELECT s FROM threshold)
+),
+candidates AS (
+  SELECT a.item AS i, b.item AS j FROM frequent_item a JOIN frequent_item b ON a.item < b.item
+  WHERE ((31 * a.item + 17 * b.item) % 100003 + 100003) % 100003 IN (SELECT bucket FROM buckets)
+),
+lines AS (
+  SELECT 'candidates.txt' AS file, 2 AS size, i, j FROM candidates
+  UNION ALL SELECT 'frequentset.txt', 1, item, NULL FROM frequent_item
+  UNION ALL SELECT 'frequentset.txt', 2, i, j FROM candidates JOIN pair_support ON item_a = i AND item_b = j WHERE support >= (SELECT s FROM threshold)
+)
+SELECT file, row_number() OVER (PARTITION BY file ORDER BY size, i, j) AS line_no, CASE size WHEN 1 THEN i::VARCHAR ELSE format('({{}},{{}})', i, j) END AS line
+FROM lines"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import factorize as fz
 from sparkmine.functions.text import utc_instant
+from sparkmine.operators.similar import similar_items
 from sparkmine.session import scratch_path, table
 from sparkmine.sources import ratings as src
 
@@ -79,13 +80,15 @@ def uv_item_sweep_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uv_factorize_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE per round; every round's factor tables are kept under the checkpoint folder."""
     cells, n, m = rating_cells(spark, data_dir)
-    return fz.uv_decompose(cells, n, m, RANK, ROUNDS, denominator="all").history
+    return fz.uv_decompose(cells, n, m, RANK, ROUNDS, denominator="all", state_dir=scratch_path(spark, "uv_factors")).history
 
 
 def uv_factorize_observed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`uv_factorize_query`, with denominators over observed cells only."""
     cells, n, m = rating_cells(spark, data_dir)
-    return fz.uv_decompose(cells, n, m, RANK, ROUNDS, denominator="observed").history
+    return fz.uv_decompose(cells, n, m, RANK, ROUNDS, denominator="observed", state_dir=scratch_path(spark, "uv_factors")).history
 
 
 def uv_predictions_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +128,11 @@ def uv_top_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return fz.top_unrated_items(cells, fit.users, fit.items, RANK, TOP_K)
 
 
+def similar_movies_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies that users rated most alike, for every movie."""
+    return similar_items(src.latest_ratings(table(spark, data_dir, "ratings")), TOP_K)
+
+
 def parse_rating_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.parse_rating_lines(table(spark, data_dir, "rating_lines"))
 
@@ -156,7 +164,14 @@ def _catalog_size(spark: SparkSession, data_dir: str) -> int:
 
 def uv_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "rating_lines")
-    return uv_job(spark, lines, _catalog_size(spark, data_dir)).history
+    return uv_job(spark, lines, _catalog_size(spark, data_dir), state_dir=scratch_path(spark, "uv_factors")).history
+
+
+def uv_job_factors_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted factors of all users and movies: ``side, id, f1, f2``."""
+    fit = uv_job(spark, table(spark, data_dir, "rating_lines"), _catalog_size(spark, data_dir))
+    users = fit.users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.col("u1").alias("f1"), F.col("u2").alias("f2"))
+    return users.unionByName(fit.items.select(F.lit("item").alias("side"), F.col("item_id").alias("id"), F.col("v1").alias("f1"), F.col("v2").alias("f2")))
 
 
 def uv_job_restart_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,3 +273,18 @@ win AS (
   FROM ok WHERE user_id >= 1 AND item_id >= 1 GROUP BY user_id, item_id
 )
 SELECT user_id, item_id, rating, line_id FROM win WHERE NOT isnan(rating)"""
+
+SIMILAR_MOVIES_SQL = f"""WITH {CELLS_CTE},
+rated AS (SELECT user_id, item_id, rating - avg(rating) OVER (PARTITION BY user_id) AS d FROM cells),
+lengths AS (SELECT item_id, sqrt(sum(d * d)) AS length FROM rated GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS similar_id, sum(a.d * b.d) AS dot, count(*) AS n_common
+  FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+),
+scored AS (
+  SELECT p.item_id, p.similar_id, round(p.dot / (x.length * y.length), 9) AS similarity, p.n_common
+  FROM pairs p JOIN lengths x ON x.item_id = p.item_id JOIN lengths y ON y.item_id = p.similar_id
+  WHERE x.length > 0 AND y.length > 0
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS position, similar_id, similarity, n_common
+FROM scored WHERE similarity > 0 QUALIFY position <= 10"""

@@ -60,6 +60,12 @@ def write_cluster_rows(clusters: DataFrame, path: str) -> None:
         "overwrite").text(path)
 
 
+def write_adjacency(graph: DataFrame, path: str) -> None:
+    """One line per vertex, ``node_id`` and its ``neighbours`` separated by spaces, ids ascending."""
+    line = F.array_join(F.concat(F.array("node_id"), F.col("neighbours")), " ")
+    graph.orderBy("node_id").select(line.alias("value")).write.mode("overwrite").text(path)
+
+
 def metric_text(value, digits: int) -> str:
     """A scalar metric printed with a fixed number of decimals, half-even."""
     from decimal import ROUND_HALF_EVEN, Decimal
