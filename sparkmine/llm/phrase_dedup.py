@@ -100,7 +100,7 @@ def earlier_passages(docs: DataFrame, length: int = PHRASE) -> DataFrame:
     size = 8 * again.agg(F.coalesce(F.sum(F.col("n") + length), F.lit(0))).first()[0]
     usual = repeats.in_shards(repeats.cut_out(texts, again.where("NOT crowded"), pieces, "binary"), size, lambda rows: compare(length, rows))
     crowded = again.where("crowded")
-    spans = usual if crowded.isEmpty() else usual.unionByName(repeats.by_hash(repeats.cut_out(texts, crowded, hashes, "array<bigint>"), length, earlier=True))
+    spans = usual if crowded.isEmpty() else usual.unionByName(repeats.by_hash(repeats.cut_out(texts, crowded, hashes, "array<bigint>"), length, "doc"))
     spans = spread_if_small(save(repeats.merged(spans), "spans"), repeats.STRETCHES_AT_ONCE, "spans")
 
     words = F.array_remove(F.split("text", SPACE), "")

@@ -172,13 +172,16 @@ def in_shards(content: DataFrame, size: int, compare: Callable[[list[tuple[int,
     return content.repartition(size // SHARD_BYTES + 1, "anchor").mapInArrow(run, "doc bigint, begin bigint, end bigint")
 
 
-def by_hash(hashed: DataFrame, window: int, earlier: bool) -> DataFrame:
-    """Compares single windows by their hashes: spans of those that recur or, with ``earlier``, that a document with a smaller number has."""
+def by_hash(hashed: DataFrame, window: int, than: str | None) -> DataFrame:
+    """Compares single windows by their hashes: spans of those that recur.
+
+    With ``than``, only those that a smaller document (``doc``) or an earlier place (``place``) has too.
+    """
     windows = hashed.select("doc", "start", F.posexplode("content").alias("i", "hash")).select("doc", (F.col("start") + F.col("i")).cast("long").alias("begin"), "hash")
     place = F.struct("doc", "begin")
-    stats = windows.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.doc < high.doc" if earlier else "low < high")
-    spans = windows.join(stats, "hash")
-    return (spans.where("doc > low.doc") if earlier else spans).select("doc", "begin", (F.col("begin") + window).alias("end"))
+    stats = windows.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.doc < high.doc" if than == "doc" else "low < high")
+    after = {"doc": F.col("doc") > F.col("low.doc"), "place": place > F.col("low"), None: F.lit(True)}[than]
+    return windows.join(stats, "hash").where(after).select("doc", "begin", (F.col("begin") + window).alias("end"))
 
 
 def merged(spans: DataFrame) -> DataFrame:

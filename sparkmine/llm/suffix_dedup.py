@@ -118,32 +118,46 @@ def shared_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.where(follows, np.maximum(length[start] - (place - start), 0), length)
 
 
-def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """For each piece, the places where a string of ``length`` bytes begins that begins at another place of any piece too."""
+def repeated_starts(pieces: list[bytes], length: int, later: bool = False) -> list[np.ndarray]:
+    """For each piece, the places where a string of ``length`` bytes begins that begins at another place of any piece too.
+
+    With ``later``, the other place must come before it.
+    """
     text = np.frombuffer(END.join(pieces) + END, np.uint8)
     order = suffix_array(text, length)
     shared = shared_prefixes(text, order)
     long = shared[order] >= length
     either = np.zeros(len(text), bool)
-    either[order] = long | np.concatenate((long[1:], [False]))
+    if later:
+        new = np.flatnonzero(~long)  # where another string begins in the order
+        first = np.repeat(np.minimum.reduceat(order, new), np.diff(np.concatenate((new, [len(order)]))))
+        either[order] = order != first
+    else:
+        either[order] = long | np.concatenate((long[1:], [False]))
     sizes = np.array([len(p) for p in pieces])
     begins = np.cumsum(sizes + 1) - sizes - 1
     return [np.flatnonzero(either[b : b + max(s - length + 1, 0)]) for b, s in zip(begins, sizes, strict=True)]
 
 
-def compare(length: int, rows: list[tuple[int, int, int, int, bytes]], step: int = 1) -> Iterator[tuple[int, int, int]]:
+def compare(length: int, rows: list[tuple[int, int, int, int, bytes]], step: int = 1, later: bool = False) -> Iterator[tuple[int, int, int]]:
     """Spans of repeated strings in stretches of (doc, start, n, anchor, content). Strings begin at multiples of ``step``.
 
     A stretch that stands at several places is repeated as a whole. Only anchors
-    with a stretch that stands at one place need the suffix array.
+    with a stretch that stands at one place need the suffix array. With
+    ``later``, a string's first place is not among the spans. Then the first
+    places of all stretches are compared.
     """
     at: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
     for doc, start, _, anchor, content in rows:
         at.setdefault((anchor, content), []).append((doc, start))
-    single = {anchor for (anchor, _), places in at.items() if len(places) == 1}
+    single = {anchor for (anchor, _), places in at.items() if later or len(places) == 1}
     sorted_ones = [key for key in at if key[0] in single]
-    starts = dict(zip(sorted_ones, repeated_starts([content for _, content in sorted_ones], length), strict=True)) if sorted_ones else {}
+    starts = dict(zip(sorted_ones, repeated_starts([content for _, content in sorted_ones], length, later), strict=True)) if sorted_ones else {}
     for key, places in at.items():
+        if later:
+            for doc, start in places[1:]:
+                yield doc, start, start + len(key[1])
+            places = places[:1]
         if len(places) > 1:
             runs = [(0, len(key[1]))]
         elif len(found := starts[key][starts[key] % step == 0]):
@@ -161,26 +175,26 @@ def word_code(number: int) -> bytes:
     return bytes((128 | number >> 21, number >> 14 & 127, number >> 7 & 127, number & 127))
 
 
-def compare_words(length: int, rows: list[tuple[int, int, int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
+def compare_words(length: int, rows: list[tuple[int, int, int, int, bytes]], later: bool = False) -> Iterator[tuple[int, int, int]]:
     """Like ``compare``, with starts, lengths and spans in words."""
     listed = [content.split() for *_, content in rows]
     codes = {word: word_code(i) for i, word in enumerate(sorted(set().union(*listed)))}
     coded = [(doc, CODE * start, n, anchor, b"".join([codes[w] for w in words])) for (doc, start, n, anchor, _), words in zip(rows, listed, strict=True)]
-    for doc, begin, end in compare(CODE * length, coded, CODE):
+    for doc, begin, end in compare(CODE * length, coded, CODE, later):
         yield doc, begin // CODE, end // CODE
 
 
-def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
-    """Spans (doc, begin, end) of strings of ``length`` bytes that start at several places."""
+def repeated_strings(texts: DataFrame, length: int, later: bool = False) -> DataFrame:
+    """Spans (doc, begin, end) of strings of ``length`` bytes that start at several places; with ``later``, not the first one."""
     found = repeats.anchored(texts, lambda t: np.frombuffer(t, np.uint8), length, GRAM)
     again = repeats.recurring(found, within=True)
     pieces = lambda text, cuts: [text[start : start + n + length - 1] for start, n in cuts]
     hashes = lambda text, cuts: [run_hashes(np.frombuffer(text, np.uint8)[start : start + n + length - 1], length).astype(np.int64) for start, n in cuts]
-    return _compared(texts, again, length, pieces, hashes, 1, compare)
+    return _compared(texts, again, length, pieces, hashes, 1, lambda rows: compare(length, rows, later=later), later)
 
 
-def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
-    """Spans (doc, begin, end), in bytes, of passages of ``length`` words that start at several places, whatever space is between the words."""
+def repeated_passages(texts: DataFrame, length: int, later: bool = False) -> DataFrame:
+    """Like ``repeated_strings``, for passages of ``length`` words, whatever space is between them. Spans are in bytes too."""
     found = repeats.anchored(texts, word_codes, length, min(WORD_GRAM, length))
     again = repeats.recurring(found, within=True)
 
@@ -192,7 +206,7 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
         codes = word_codes(text)
         return [run_hashes(codes[start : start + n + length - 1], length).astype(np.int64) for start, n in cuts]
 
-    spans = save(repeats.merged(_compared(texts, again, length, pieces, hashes, 2 * CODE, compare_words)), "word-spans")
+    spans = save(repeats.merged(_compared(texts, again, length, pieces, hashes, 2 * CODE, lambda rows: compare_words(length, rows, later), later)), "word-spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,19 +219,20 @@ def repeated_passages(texts: DataFrame, length: int) -> DataFrame:
     return texts.join(spread_if_small(spans, repeats.STRETCHES_AT_ONCE, "spans"), "doc").select("doc", "text", "spans").mapInArrow(run, "doc bigint, begin bigint, end bigint")
 
 
-def _compared(texts: DataFrame, again: DataFrame, length: int, pieces: Callable, hashes: Callable, unit: int, within_shard: Callable) -> DataFrame:
+def _compared(texts: DataFrame, again: DataFrame, length: int, pieces: Callable, hashes: Callable, unit: int, within_shard: Callable, later: bool) -> DataFrame:
     """Spans of what repeats in recurring stretches, whose units take ``unit`` bytes each: compared in shards, crowded anchors by hash."""
     ship_by_value(sparkmine)
     size = unit * again.agg(F.coalesce(F.sum(F.col("n") + length), F.lit(0))).first()[0]
-    usual = repeats.in_shards(repeats.cut_out(texts, again.where("NOT crowded"), pieces, "binary"), size, lambda rows: within_shard(length, rows))
+    usual = repeats.in_shards(repeats.cut_out(texts, again.where("NOT crowded"), pieces, "binary"), size, within_shard)
     crowded = again.where("crowded")
-    return usual if crowded.isEmpty() else usual.unionByName(repeats.by_hash(repeats.cut_out(texts, crowded, hashes, "array<bigint>"), length, earlier=False))
+    return usual if crowded.isEmpty() else usual.unionByName(repeats.by_hash(repeats.cut_out(texts, crowded, hashes, "array<bigint>"), length, "place" if later else None))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = (), words: int | None = None) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, others: Sequence[str] = (), words: int | None = None, later: bool = False) -> DataFrame:
     """Finds all bytes inside strings of ``length`` bytes that start at another place of the corpus too.
 
-    With ``words``, passages of so many words count as well, however short.
+    With ``words``, passages of so many words count as well, however short. With
+    ``later``, the first place of each string does not count, by doc_id.
 
     Returns for every document doc_id, text (null: empty), n_bytes and spans
     (begin and end of each maximal run of such bytes), one row per input row,
@@ -235,15 +250,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, others: Sequence[str]
     marked = read.join(copied, ["hash", "n_bytes"], "left")
 
     texts = marked.where(f"n_bytes >= {least} AND (first IS NULL OR doc = first)").select("doc", "text")
-    spans = repeated_strings(texts, length)
+    spans = repeated_strings(texts, length, later)
     if words:
-        spans = spans.unionByName(repeated_passages(texts, words))
+        spans = spans.unionByName(repeated_passages(texts, words, later))
     spans = spread_if_small(save(repeats.merged(spans), "spans"), repeats.STRETCHES_AT_ONCE, "spans")
 
+    copied_text = (F.col("doc") > F.col("first")) if later else (F.col("rows") > 1)
     whole = F.array(F.struct(F.lit(0).cast("long").alias("begin"), F.col("n_bytes").cast("long").alias("end")))
     none = F.array().cast("array<struct<begin: bigint, end: bigint>>")
     return marked.join(spans, "doc", "left").select(
-        "doc_id", "text", F.col("n_bytes").cast("long").alias("n_bytes"), F.when((F.col("rows") > 1) & long, whole).otherwise(F.coalesce("spans", none)).alias("spans"),
+        "doc_id", "text", F.col("n_bytes").cast("long").alias("n_bytes"), F.when(copied_text & long, whole).otherwise(F.coalesce("spans", none)).alias("spans"),
         *(F.col("others")[c].alias(c) for c in others),
     )
 
@@ -256,7 +272,7 @@ def remaining_bytes(text: Column, spans: Column) -> Column:
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = None) -> DataFrame:
-    """Every document, all columns kept, without the repeated spans of its text.
+    """Every document, all columns kept, without the strings of its text that an earlier place has, so that one place keeps each.
 
     Spans are cut at characters: one that a span enters halfway stays, one that
     it leaves halfway goes.
@@ -267,4 +283,4 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, words: int | None = N
     part = lambda gap: F.substring(F.col("text"), (gap["begin"] + 1).cast("int"), (gap["end"] - gap["begin"]).cast("int"))
     kept = F.array_join(F.transform(repeats.gaps(spans, F.length("text")), part), "")
     text = F.when(F.size("spans") == 0, F.col("text")).otherwise(kept)
-    return repeated_spans(docs, length, [c for c in docs.columns if c not in ("doc_id", "text")], words).withColumn("text", text).select(*docs.columns)
+    return repeated_spans(docs, length, [c for c in docs.columns if c not in ("doc_id", "text")], words, later=True).withColumn("text", text).select(*docs.columns)

@@ -1,5 +1,6 @@
 """Each corpus job against a plain version of itself, over small rows made up for the test."""
 
+import os
 import random
 import re
 import textwrap
@@ -10,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sparkmine.llm import bpe, decontaminate, fingerprints, licenses, near_dedup, phrase_dedup, quality, repeats, sharding, suffix_dedup, url_rules
+from sparkmine.llm import common, bpe, decontaminate, fingerprints, licenses, near_dedup, phrase_dedup, quality, repeats, sharding, suffix_dedup, url_rules
 
 SCHEMA = "doc_id long, text string, `group` string, size int, score string"
 
@@ -65,7 +66,7 @@ def test_repeated_strings(docs, texts, monkeypatch, limit):
 
 
 @pytest.mark.parametrize("limit", [20_000, 1])
-def test_short_passages_of_many_words_are_cut(spark, monkeypatch, limit):
+def test_passages_of_many_words_keep_one_place(spark, monkeypatch, limit):
     monkeypatch.setattr(repeats, "SHARD_STRETCHES", limit)
     rng = random.Random(7)
     line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
@@ -74,8 +75,9 @@ def test_short_passages_of_many_words_are_cut(spark, monkeypatch, limit):
     own = [line(60) for _ in range(8)]
     texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]}\n{passage.replace(' ', chr(10))}\n{own[3]}", f"{own[4]} {shorter} {own[5]}", f"{own[6]} {shorter}", f"{solid} {own[7]}", solid, passage, passage]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # In a run of one letter each string begins again one letter on, so only the first letter is left.
     left = {r.doc_id: r.text.split() for r in corpus_pipeline.distinct_passages(spark, docs, "").collect()}
-    assert left == {i: t.split() for i, t in enumerate([f"{own[0]} {own[1]}", f"{own[2]} {own[3]}", texts[2], texts[3], own[7], "", "", ""])}
+    assert left == {i: t.split() for i, t in enumerate([texts[0], f"{own[2]} {own[3]}", texts[2], texts[3], f"x {own[7]}", "", "", ""])}
 
 
 @pytest.mark.parametrize("limit", [20_000, 1])
@@ -237,3 +239,17 @@ def test_quality_rules_tell_unseen_texts_apart(spark):
     assert scored.where((F.col("score") >= 0.5).cast("int") != F.col("quality")).isEmpty()
     empty = quality.fit(table, table.select("doc_id", "quality").limit(0))
     assert quality.score_quality(table.limit(1), empty).first().score == pytest.approx(0.5)
+
+
+def test_all_stages_carry_other_columns(spark, data_root):
+    """Columns named like those that stages add come through unchanged, with rows that are null, empty or repeated."""
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in ("group", "first", "score", "n_bytes", "spans", "row")))
+    odd = docs.limit(1).select(F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"), *(F.lit(None).cast("string").alias(c) for c in docs.columns[2:]))
+    docs = docs.union(docs.limit(3)).union(odd).union(odd.fillna({"text": ""}))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = common.save(stage(spark, docs, folder), "stage")
+        rows = docs.collect()
+        assert rows and all(r[c] == f"{c} {r['doc_id']}" for r in rows for c in docs.columns[2:] if r["doc_id"] is not None), name
+    name, stage = corpus_pipeline.STAGES[-1]
+    assert {r["doc_id"]: r["text"] for r in stage(spark, docs, folder).collect()} == {r["doc_id"]: r["text"] or "" for r in rows}
