@@ -29,7 +29,7 @@ SHARD_STRETCHES = 20_000
 SHARD_BYTES = 2_000_000
 
 #: Recurring stretches or spans, of some dozen bytes each, that every task may hold at once.
-STRETCHES_AT_ONCE = 500_000
+STRETCHES_AT_ONCE = 50_000
 
 #: Bytes of text whose hashes a task holds at a time.
 BLOCK_BYTES = 1_000_000
