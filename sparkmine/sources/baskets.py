@@ -23,7 +23,7 @@ def _token_ok(t: Column) -> Column:
 
 def basket_line_reason(line: Column) -> Column:
     """``blank``, ``bad_token`` or null for a line that parses."""
-    return F.when(line.rlike("^[ \\t]*$"), F.lit("blank")).when(
+    return F.when(line.rlike(r"^[ \t]*\z"), F.lit("blank")).when(
         ~F.forall(_tokens(line), _token_ok), F.lit("bad_token")
     )
 
