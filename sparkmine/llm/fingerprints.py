@@ -90,8 +90,8 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     own = save(own.dropDuplicates(["key"]), "fingerprints")
     follows = save(neighbours(own.select("key", "doc_id", "n_chars")), "neighbours")
     after = own.join(follows, "key").select(F.col("before").alias("key"), F.col("fingerprint").alias("next_fingerprint"))
-    told = own.select("key", "n_chars", "fingerprint").join(after, "key")
-    texts = read.dropDuplicates(["key"])
+    told = own.join(after, "key")
+    texts = read.select("key", "text").dropDuplicates(["key"])  # the same columns in both joins below, so that Spark shuffles the texts once
     begun = texts.join(follows, "key").select(F.col("before").alias("key"), F.expr("left(text, before_chars div 3)").alias("begin"))
     edited = F.expr("concat(left(text, n_chars - n_chars div 3), begin)")
     both = texts.join(begun, "key").join(told, "key").withColumn("edited_text", edited)

@@ -228,6 +228,21 @@ def test_fingerprints(docs, texts):
         assert rows[i].next_fingerprint == rows[after].fingerprint
 
 
+def test_likeness_is_near_the_true_share_of_common_shingles(spark):
+    rng = random.Random(11)
+    shingles = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    pairs = []
+    for changed in range(0, 400, 4):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        other = words[: 400 - changed] + [f"x{rng.randrange(10**6)}" for _ in range(changed)]
+        a, b = shingles(words), shingles(other)
+        pairs.append((" ".join(words), " ".join(other), len(a & b) / len(a | b)))
+    made = spark.createDataFrame(pairs, "a string, b string, truth double")
+    error = fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))) - F.col("truth")
+    found = made.agg(F.avg(error).alias("bias"), F.max(F.abs(error)).alias("worst")).first()
+    assert abs(found.bias) < 0.02 and found.worst < 0.2
+
+
 def test_quality_rules_tell_unseen_texts_apart(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
