@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from sparkmine.operators import factorize as fz
 from sparkmine.functions.text import utc_instant
 from sparkmine.operators.similar import similar_items
-from sparkmine.session import scratch_path, table
+from sparkmine.session import cut_lineage, scratch_path, table
 from sparkmine.sources import ratings as src
 
 RANK = 2
 ROUNDS = 5
 HOLDOUT_START = "2024-01-01 00:00:00"
 TOP_K = 10
+LIKED = 4
 RANKS = (1, 2, 3, 4)
 
 
@@ -98,11 +99,16 @@ def uv_predictions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("user_id", "item_id", "rating", "prediction", "residual")
 
 
-def _holdout(spark: SparkSession, data_dir: str, ranks) -> DataFrame:
-    cells, n, m = rating_cells(spark, data_dir)
+def _split(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Training and test cells."""
     cut = utc_instant(HOLDOUT_START, dict(cells.dtypes)["rated_at"])
     train = cells.where(F.col("rated_at") < cut).select("user_id", "item_id", "rating")
-    test = cells.where(F.col("rated_at") >= cut).select("user_id", "item_id", "rating")
+    return train, cells.where(F.col("rated_at") >= cut).select("user_id", "item_id", "rating")
+
+
+def _holdout(spark: SparkSession, data_dir: str, ranks) -> DataFrame:
+    cells, n, m = rating_cells(spark, data_dir)
+    train, test = _split(cells)
     rows = []
     for f in ranks:
         fit = fz.uv_decompose(train, n, m, f, ROUNDS)
@@ -128,6 +134,21 @@ def uv_top_items_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return fz.top_unrated_items(cells, fit.users, fit.items, RANK, TOP_K)
 
 
+def recommendation_hits_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many movies that users liked later were on their lists, by fitted factors and by popularity.
+
+    Lists come from the training cells; a later rating of at least ``LIKED``
+    counts as liked. Users without training cells have no list and are left out.
+    """
+    cells, n, m = rating_cells(spark, data_dir)
+    train, test = map(cut_lineage, _split(cells))
+    liked = test.where(F.col("rating") >= LIKED).join(train.select("user_id").distinct(), "user_id", "left_semi")
+    fit = fz.uv_decompose(train, n, m, RANK, ROUNDS)
+    by_factors = fz.list_hits(fz.top_unrated_items(train, fit.users, fit.items, RANK, TOP_K, decimals=9), liked)
+    by_count = fz.list_hits(fz.top_popular_items(train, n, m, TOP_K), liked)
+    return by_factors.select(F.lit("factors").alias("method"), "*").unionByName(by_count.select(F.lit("popular").alias("method"), "*"))
+
+
 def similar_movies_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies that users rated most alike, for every movie."""
     return similar_items(src.latest_ratings(table(spark, data_dir, "ratings")), TOP_K)

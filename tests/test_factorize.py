@@ -1,9 +1,12 @@
 """UV decomposition against a dense numpy run of the same coordinate updates."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
 from sparkmine.operators import factorize as fz
+from sparkmine.plans.ratings import recommendation_hits_query
 
 
 def _dense(cells, n, m, rank, rounds, denominator):
@@ -64,10 +67,11 @@ def test_uv_resume_gives_uninterrupted_history(spark, tmp_path):
     assert again == whole
 
 
-def test_top_unrated_items_brute_force(spark):
+@pytest.mark.parametrize("blocks", [{}, {"user_block": 2, "item_block": 2}])
+def test_top_unrated_items_brute_force(spark, blocks):
     cells = spark.createDataFrame(CELLS, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
     fit = fz.uv_decompose(cells, 5, 5, 2, 3)
-    got = sorted(tuple(r) for r in fz.top_unrated_items(cells, fit.users, fit.items, 2, 2).collect())
+    got = sorted(tuple(r) for r in fz.top_unrated_items(cells, fit.users, fit.items, 2, 2, **blocks).collect())
     U = {r["user_id"]: (r["u1"], r["u2"]) for r in fit.users.collect()}
     V = {r["item_id"]: (r["v1"], r["v2"]) for r in fit.items.collect()}
     rated = {}
@@ -80,3 +84,28 @@ def test_top_unrated_items_brute_force(spark):
             want.append((u, p, i, -s))
     assert [w[:3] for w in sorted(want)] == [x[:3] for x in got]
     assert np.allclose([w[3] for w in sorted(want)], [x[3] for x in got])
+
+
+def test_recommendation_hits_brute_force(spark, tmp_path):
+    # Made-up ratings of 12 users for 30 movies; user 12 has no early one, and a later rating of 13 replaces an early one.
+    rng = np.random.default_rng(4)
+    rows = []
+    for number, (user, item) in enumerate((u, i) for u in range(1, 13) for i in range(1, 31) if rng.random() < 0.6):
+        year = 2025 if user == 12 or rng.random() < 0.4 else 2023
+        rows.append((number, user, item, float(rng.integers(1, 6)), dt.datetime(year, 5, 1, tzinfo=dt.timezone.utc)))
+    rows.append((len(rows), 1, 13, 5.0, dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)))
+    spark.createDataFrame(rows, "rating_id BIGINT, user_id BIGINT, item_id BIGINT, rating DOUBLE, rated_at TIMESTAMP").write.parquet(str(tmp_path / "ratings.parquet"))
+    spark.createDataFrame([(i,) for i in range(1, 31)], "item_id BIGINT").write.parquet(str(tmp_path / "movies.parquet"))
+
+    latest = {(u, i): (r, at.year) for _, u, i, r, at in rows}
+    train = [(u, i, r) for (u, i), (r, year) in latest.items() if year < 2024]
+    seen = {(u, i) for u, i, _ in train}
+    users = {u for u, _ in seen}
+    liked = {(u, i) for (u, i), (r, year) in latest.items() if year >= 2024 and r >= 4 and u in users}
+    U, V, _ = _dense(train, 12, 30, 2, 5, "all")
+    count = {i: sum(j == i for _, j in seen) for i in range(1, 31)}
+    want = {}
+    for method, score in (("factors", lambda u, i: round(U[u] @ V[:, i], 9)), ("popular", lambda u, i: count[i])):
+        listed = {(u, i) for u in users for i in sorted((i for i in range(1, 31) if (u, i) not in seen), key=lambda i: (-score(u, i), i))[:10]}
+        want[method] = (len({u for u, _ in liked}), len(liked), len(liked & listed))
+    assert {r[0]: tuple(r)[1:] for r in recommendation_hits_query(spark, str(tmp_path)).collect()} == want
