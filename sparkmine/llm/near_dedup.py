@@ -30,6 +30,9 @@ SIMILAR = 0.8
 #: 16 bands of 4 coordinates: a pair of similarity 0.8 is missed about twice in 10,000 times.
 BANDS, BAND = 16, 4
 
+#: Texts handled at a time at most: each one takes some 400 darts, however short it is.
+TEXTS = 500
+
 
 def mixed(codes: np.ndarray, salt: int) -> np.ndarray:
     """A hash of each code."""
@@ -105,10 +108,11 @@ def signatures(sets: list[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarr
 
 def _in_blocks(batch: pa.RecordBatch, counted: bool) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
     docs = batch.column("doc").to_numpy()
-    for begin, texts in text_blocks(batch.column("text")):
-        sets = [(e, n if counted else np.ones(len(e))) for e, n in map(shingles, texts)]
-        some = np.array([i for i, (e, _) in enumerate(sets) if len(e)], np.int64)
-        yield docs[begin + some], [sets[i] for i in some]
+    for at in range(0, len(docs), TEXTS):
+        for begin, texts in text_blocks(batch.column("text").slice(at, TEXTS)):
+            sets = [(e, n if counted else np.ones(len(e))) for e, n in map(shingles, texts)]
+            some = np.array([i for i, (e, _) in enumerate(sets) if len(e)], np.int64)
+            yield docs[at + begin + some], [sets[i] for i in some]
 
 
 def band_keys(texts: DataFrame, counted: bool) -> DataFrame:
