@@ -1,5 +1,6 @@
 """Incremental report and rating upsert on made-up rows."""
 
+from sparkmine.plans import records
 from sparkmine.plans.records import venue_report, venue_report_incremental
 from sparkmine.plans.ratings import ratings_upsert
 
@@ -24,6 +25,18 @@ def test_incremental_report_equals_one_run_and_skips_merged_files(spark, tmp_pat
     assert again == whole and rerun == whole
 
 
+def test_incremental_report_reads_the_lines_once(spark, tmp_path, monkeypatch):
+    # Made-up record files, merged in three batches.
+    rows = [(f, f"file{f}", _record("Alpha", str(f))) for f in range(5)] + [(9, "file9", "no record")]
+    lines = spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line STRING")
+    read = []
+    keyed = records.rec.keyed_records_alnum
+    monkeypatch.setattr(records.rec, "keyed_records_alnum", lambda *a: read.append(1) or keyed(*a))
+    report = venue_report_incremental(spark, lines, str(tmp_path / "state"))
+    assert [tuple(r) for r in report.collect()] == [("alpha", 5, 2.0)]
+    assert len(read) == 1
+
+
 def test_ratings_upsert_replaces_inserts_deletes_and_is_idempotent(spark):
     stored = spark.createDataFrame([(1, 1, 3.0), (1, 2, 4.0), (2, 1, 5.0)], "user_id BIGINT, item_id BIGINT, rating DOUBLE")
     updates = spark.createDataFrame(
