@@ -110,7 +110,7 @@ def pair_counts(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame
     return pairs.groupBy(*group_cols, "item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
 
 
-def _restrict_pairs_to_items(pairs: DataFrame, items: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def restrict_pairs_to_items(pairs: DataFrame, items: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Keeps pairs whose two items are both in ``items`` (``*group_cols, item``)."""
     g = list(group_cols)
     left = F.broadcast(items.select(*g, F.col("item").alias("item_a")))
@@ -125,7 +125,7 @@ def frequent_pairs(baskets: DataFrame, threshold: Threshold, group_cols: Sequenc
     bounded by the Apriori bound and is broadcast into the pair stream.
     """
     fi = frequent_items(baskets, threshold, group_cols).select(*group_cols, "item")
-    pairs = _restrict_pairs_to_items(basket_pairs(baskets, group_cols), fi, group_cols)
+    pairs = restrict_pairs_to_items(basket_pairs(baskets, group_cols), fi, group_cols)
     counts = pairs.groupBy(*group_cols, "item_a", "item_b").agg(F.count(F.lit(1)).alias("support"))
     return _keep_frequent(counts, group_cols, threshold)
 

@@ -112,9 +112,10 @@ def approx_pair_counts(baskets: DataFrame, report_fraction: float = 0.01, slack_
     """Pairs in at least ``ceil(report_fraction * B)`` baskets, overcounted by at most ``slack_fraction * P``.
 
     ``P`` is the number of pair occurrences. Estimates are the Misra-Gries
-    counters plus the error bound, so they never undercount.
+    counters plus the error bound, so they never undercount. A pair can't be in
+    more baskets than either item, so only pairs of frequent items are counted.
     """
-    from sparkmine.operators.itemsets import basket_pairs
+    from sparkmine.operators.itemsets import basket_pairs, frequent_items, restrict_pairs_to_items
 
     pairs = basket_pairs(baskets)
     totals = baskets.agg(
@@ -126,6 +127,7 @@ def approx_pair_counts(baskets: DataFrame, report_fraction: float = 0.01, slack_
     if p == 0:
         return pairs.select("item_a", "item_b", F.lit(0).cast("bigint").alias("est_support")).limit(0)
     k = counters_for(p, slack_fraction * p)
+    pairs = restrict_pairs_to_items(pairs, frequent_items(baskets, s), ())
     mg = misra_gries(pairs, ["item_a", "item_b"], k)
     est = F.col("count") + F.col("error")
     return mg.where(est >= s).select("item_a", "item_b", est.cast("bigint").alias("est_support"))

@@ -178,3 +178,13 @@ def test_son_local_candidates_methods_agree_with_brute_force(spark):
     for method in ("fpgrowth", "apriori"):
         got = {tuple(r["itemset"]) for r in its.son_local_candidates(df, 0.05, method=method).collect()}
         assert got == want, method
+
+
+def test_approximate_pairs_count_only_pairs_of_frequent_items(spark, monkeypatch):
+    # Made-up baskets: items 1 and 2 are in all of them, every other item in one.
+    baskets = spark.createDataFrame([(i, [1, 2, 100 + i]) for i in range(200)], "basket_id BIGINT, items ARRAY<BIGINT>")
+    counted = []
+    summary = sketches.misra_gries
+    monkeypatch.setattr(sketches, "misra_gries", lambda df, *a: counted.append(df.count()) or summary(df, *a))
+    assert [tuple(r) for r in sketches.approx_pair_counts(baskets).collect()] == [(1, 2, 200)]
+    assert counted == [200]
