@@ -94,6 +94,15 @@ def test_earlier_passages(docs, texts, monkeypatch, limit):
         assert got[i] == [w for k, w in enumerate(words) if k not in covered]
 
 
+def test_recurring_stretches_meet_in_one_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(repeats, "save", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    found = spark.createDataFrame([(1, 0, 2, 7, False), (1, 5, 1, 7, False), (2, 0, 1, 8, False), (3, 0, 1, 8, False), (3, 9, 1, 9, True), (4, 1, 1, 6, False)], "doc long, start int, n int, anchor long, twice boolean")
+    anchors = lambda within: {r.anchor for r in repeats.recurring(found, within).collect()}
+    assert anchors(within=True) == {7, 8, 9} and anchors(within=False) == {8}
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
 def test_suffix_array_and_shared_prefixes():
     text = np.frombuffer(b"banana bandana banana" * 3, np.uint8)
     order = suffix_dedup.suffix_array(text, len(text))
