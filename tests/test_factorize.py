@@ -58,6 +58,17 @@ def test_uv_matches_dense(spark, denominator, rank):
         assert np.allclose(items[i], V[:, i], rtol=1e-9, atol=1e-12)
 
 
+def test_factors_of_many_users_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(fz, "BROADCAST_ROWS", {"user_id": 4, "item_id": 5})
+    cells = spark.createDataFrame(CELLS, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
+    fit = fz.uv_decompose(cells, 5, 5, 2, 4)
+    U, V, hist = _dense(CELLS, 5, 5, 2, 4, "all")
+    assert np.allclose([r["rmse"] for r in fit.history.orderBy("iteration").collect()], hist, rtol=1e-9)
+    scored = fz.predict(fz.by_user(cells), fit.users, fit.items, 2, 5, 5)
+    assert scored._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") == 1
+    assert {(r.user_id, r.item_id, r.rating): pytest.approx(r.prediction) for r in scored.collect()} == {(u, i, x): U[u] @ V[:, i] for u, i, x in CELLS}
+
+
 def test_uv_resume_gives_uninterrupted_history(spark, tmp_path):
     cells = spark.createDataFrame(CELLS, "user_id BIGINT, item_id BIGINT, rating DOUBLE")
     whole = [tuple(r) for r in fz.uv_decompose(cells, 5, 5, 2, 5).history.collect()]
