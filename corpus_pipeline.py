@@ -60,7 +60,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, the token ids of the text, and the text as the ids give it back. Null texts become empty."""
     ranks = bpe.read_ranks(bpe.rank_file(RANKS))
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.round_trip(docs, ranks)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.col("bytes").cast("string").alias("text"))
 
 

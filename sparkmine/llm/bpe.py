@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -115,14 +115,12 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken.flatten())
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> DataFrame:
-    """Encodes the whole text of every document: doc_id and ids, one row per input row.
+#: Work on the Arrow batches of a task.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    With ``offsets``, starts and ends give the characters that each token covers.
-    Null and empty texts have no ids. Other columns of ``docs`` are not kept.
-    """
+
+def _encoder(ranks: dict[bytes, int], offsets: bool = False) -> Step:
     source = tokenizer_json(ranks)
-    kind = dict(docs.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
@@ -143,17 +141,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> D
                 at += len(block)
                 yield pa.RecordBatch.from_pydict(columns)
 
-    ship_by_value(sparkmine)
-    schema = f"doc_id {kind}, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
-
+    return run
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Adds the bytes that ``ids`` stand for, as column ``bytes``.
 
-    Bytes are joined before anyone reads them as text, so a character split
-    between tokens is whole again. Null ids give no bytes; an unknown id fails.
-    """
+def _decoder(ranks: dict[bytes, int]) -> Step:
     characters = {c: b for b, c in enumerate(byte_characters())}
     vocabulary = {i: bytes(characters[c] for c in word) for word, i in Tokenizer.from_str(tokenizer_json(ranks)).get_vocab().items()}
     listed = [vocabulary.get(i) for i in range(max(vocabulary, default=-1) + 1)]
@@ -172,6 +163,36 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), joined])
             yield batch.append_column("bytes", whole.cast(pa.binary()))
 
+    return run
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> DataFrame:
+    """Encodes the whole text of every document: doc_id and ids, one row per input row.
+
+    With ``offsets``, starts and ends give the characters that each token covers.
+    Null and empty texts have no ids. Other columns of ``docs`` are not kept.
+    """
+    ship_by_value(sparkmine)
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>" + ", starts array<int>, ends array<int>" * offsets
+    return docs.select("doc_id", "text").mapInArrow(_encoder(ranks, offsets), schema)
+
+
+def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Adds the bytes that ``ids`` stand for, as column ``bytes``.
+
+    Bytes are joined before anyone reads them as text, so a character split
+    between tokens is whole again. Null ids give no bytes; an unknown id fails.
+    """
     ship_by_value(sparkmine)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
-    return encoded.mapInArrow(run, f"{schema}, bytes binary")
+    return encoded.mapInArrow(_decoder(ranks), f"{schema}, bytes binary")
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Encodes every document and decodes its ids again: doc_id, ids and bytes.
+
+    Like :func:`decode` after :func:`encode`, but a task needs one Python worker for both instead of two.
+    """
+    encoded, decoded = _encoder(ranks), _decoder(ranks)
+    ship_by_value(sparkmine)
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: decoded(encoded(batches)), f"doc_id {dict(docs.dtypes)['doc_id']}, ids array<int>, bytes binary")

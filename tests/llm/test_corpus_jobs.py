@@ -179,6 +179,9 @@ def test_token_ids_and_bytes(docs, texts):
         text = texts[r.doc_id] or ""
         assert r.ids == known.encode_ordinary(text) and bytes(r.bytes) == text.encode() and len(r.starts) == len(r.ids)
     assert {r.doc_id: r.ids for r in bpe.encode(docs, ranks).collect()} == {i: known.encode_ordinary(t or "") for i, t in texts.items()}
+    both = bpe.round_trip(docs, ranks)
+    assert both._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1  # each would start a worker
+    assert {r.doc_id: (r.ids, bytes(r.bytes)) for r in both.collect()} == {i: (known.encode_ordinary(t or ""), (t or "").encode()) for i, t in texts.items()}
 
 
 def test_shards(docs, texts):
