@@ -75,16 +75,17 @@ def _hits(docs: DataFrame, items: DataFrame, window: int) -> tuple[DataFrame, Da
     )
     prefix = spread_if_small(save(prefix, "window-prefixes"), WINDOWS_AT_ONCE)
 
-    held = matches.groupBy("key", "size").agg(F.array_sort(F.collect_set(F.struct("place", "shingle"))).alias("held"))
-    tried = held.select("key", "size", "held", F.explode("held").alias("at")).select("key", "size", "held", "at.place", "at.shingle").join(prefix, ["size", "shingle"])
+    # What a window needs at its place is looked up row by row, so that a long text's matches are never held together.
+    held = matches.distinct()
     start = F.col("place") - F.col("offset")
-    tried = tried.withColumn("start", start).where("start >= 1")
-    everywhere = F.expr("forall(transform(shingles, (s, i) -> struct(start + i AS place, s AS shingle)), x -> array_contains(held, x))")
-    occurs = tried.where(everywhere).select("key", "item_id", F.sequence("start", F.col("start") + F.col("length") - 1).alias("covered"))
-    hits = occurs.groupBy("key").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
-    )
+    tried = held.join(prefix, ["size", "shingle"]).where(start >= 1).withColumn("start", start)
+    of_window = ["key", "item_id", "length", "size", "start", F.xxhash64("shingles").alias("window"), F.size("shingles").alias("n")]
+    needed = tried.select(*of_window, F.posexplode("shingles").alias("offset", "shingle")).withColumn("place", F.col("start") + F.col("offset")).drop("offset")
+    there = needed.join(held, ["key", "size", "place", "shingle"]).groupBy("key", "item_id", "length", "start", "window", "n").agg(F.count("*").alias("present"))
+    occurs = save(there.where("present = n").select("key", "item_id", "length", "start"), "item-places")
+    covered = occurs.select("key", "start", "length").distinct().select("key", F.explode(F.expr("sequence(start, start + length - 1)")).alias("place"))
+    n_hit = covered.distinct().groupBy("key").agg(F.count("*").alias("n_hit"))
+    hits = n_hit.join(occurs.groupBy("key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items")), "key")
     return counted, hits
 
 

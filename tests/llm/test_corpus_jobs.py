@@ -172,6 +172,15 @@ def test_items_in_documents(spark, docs, texts):
     assert decontaminate.find_items(docs, table.limit(0)).where("n_hit > 0").isEmpty()
 
 
+def test_long_text_with_an_item_at_every_word(spark):
+    # Made up for the test. Its matches can't be held once for each of them: that would take over a terabyte.
+    n = 200_000
+    docs = spark.createDataFrame([(1, "same " * n + "end"), (2, "other")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "same"), (2, "same same"), (3, "same end"), (4, "end same")], "item_id long, text string")
+    rows = {r.doc_id: r[1:] for r in decontaminate.find_items(docs, items).collect()}
+    assert rows == {1: (n + 1, n + 1, ["1", "2", "3"]), 2: (1, 0, [])}
+
+
 def test_token_ids_and_bytes(docs, texts):
     ranks = bpe.read_ranks(bpe.rank_file("byte_bpe_multi_50k.tiktoken"))
     known = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
