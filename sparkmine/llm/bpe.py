@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -32,11 +32,14 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 WORD = f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 
 #: Characters of text that are encoded at a time, so that results stay small.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 500_000
 
 #: Characters of words whose ids a task remembers at most; then it starts anew.
 KNOWN_CHARS = 4_000_000
 
+#: The same for tasks that only encode and decode: words are cheap to encode again, and every worker keeps its own.
+ENCODED_CHARS = 2_000_000
+
 
 def rank_file(name: str, folder: str | None = None) -> str:
     """Path of a rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -76,7 +79,7 @@ def tokenizer_json(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> str
     return made.to_str()
 
 
-def _blocks(texts: list[str]) -> Iterator[list[str]]:
+def _blocks(texts: Iterable[str]) -> Iterator[list[str]]:
     block, chars = [], 0
     for text in texts:
         block.append(text)
@@ -91,8 +94,8 @@ def _blocks(texts: list[str]) -> Iterator[list[str]]:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, most: int = KNOWN_CHARS):
+        self.tokenizer, self.most = tokenizer, most
         self.forget()
 
     def forget(self) -> None:
@@ -102,7 +105,7 @@ class WordEncoder:
 
     def __call__(self, texts: list[str]) -> pa.Array:
         words = [re.findall(WORD, text) for text in texts]
-        if self.chars > KNOWN_CHARS:
+        if self.chars > self.most:
             self.forget()
         new = list(set().union(*words) - self.known.keys())
         self.chars += sum(map(len, new))
@@ -125,10 +128,10 @@ def _encoder(ranks: dict[bytes, int], offsets: bool = False) -> Step:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         tokenizer = Tokenizer.from_str(source)
-        words, whole = WordEncoder(tokenizer), pa.list_(pa.int32())
+        words, whole = WordEncoder(tokenizer, ENCODED_CHARS), pa.list_(pa.int32())
         for batch in batches:
-            texts, at = [t or "" for t in batch.column("text").to_pylist()], 0
-            for block in _blocks(texts):
+            at = 0
+            for block in _blocks(text.as_py() or "" for text in batch.column("text")):
                 columns = {"doc_id": batch.column("doc_id").slice(at, len(block))}
                 if not offsets:
                     columns["ids"] = words(block)

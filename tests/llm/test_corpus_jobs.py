@@ -181,6 +181,14 @@ def test_long_text_with_an_item_at_every_word(spark):
     assert rows == {1: (n + 1, n + 1, ["1", "2", "3"]), 2: (1, 0, [])}
 
 
+def test_words_keep_their_ids_when_forgotten():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256}
+    words = bpe.WordEncoder(bpe.Tokenizer.from_str(bpe.tokenizer_json(ranks)), 3)
+    for text, ids in [("ab ab", [256, 32, 256]), ("abc", [256, 99]), ("ab", [256]), ("", [])]:
+        assert words([text]).to_pylist() == [ids]
+        assert words.chars <= 8
+
+
 def test_token_ids_and_bytes(docs, texts):
     ranks = bpe.read_ranks(bpe.rank_file("byte_bpe_multi_50k.tiktoken"))
     known = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
