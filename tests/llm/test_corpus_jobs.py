@@ -65,6 +65,20 @@ def test_repeated_strings(docs, texts, monkeypatch, limit):
     assert suffix_dedup.without_repeats(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("find", [suffix_dedup.repeated_spans, phrase_dedup.earlier_passages])
+def test_texts_are_shuffled_once(spark, docs, monkeypatch, capsys, find):
+    monkeypatch.setattr(repeats, "STRETCHES_AT_ONCE", 0)  # as if there were too many for a broadcast
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = find(docs)
+        found.collect()
+        found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("limit", [20_000, 1])
 def test_passages_of_many_words_keep_one_place(spark, monkeypatch, limit):
     monkeypatch.setattr(repeats, "SHARD_STRETCHES", limit)
